@@ -60,6 +60,12 @@ def read_topic(spark: SparkSession, path: str, topics: Iterable[str] | None = No
     return subscribe(df, topics) if topics is not None else df
 
 
+def stream_path(path: str) -> str:
+    """A glob matching ``path`` itself, so a file stream accepts a single file as well as a folder."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def topic_stream(
     spark: SparkSession,
     path: str,
@@ -70,7 +76,7 @@ def topic_stream(
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(path)
+    df = reader.parquet(stream_path(path))
     return subscribe(df, topics) if topics is not None else df
 
 
