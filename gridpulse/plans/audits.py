@@ -210,7 +210,11 @@ def fanout_restart_replay(spark: SparkSession, base: str) -> DataFrame:
 
 def heartbeat_objects(spark: SparkSession, base: str) -> DataFrame:
     """Distinct heartbeat records whose payload is one JSON object with a JSON-string byq, typed members beside."""
-    recs = distinct_records(subscribe(messages(spark, base), [HEARTBEATS]))
+    return typed_heartbeats(distinct_records(subscribe(messages(spark, base), [HEARTBEATS])))
+
+
+def typed_heartbeats(recs: DataFrame) -> DataFrame:
+    """Heartbeat records with a JSON-string byq: status and fw as sent strings, integer uptime_s (batch or stream)."""
     typed = recs.select(*ENV, "timestamp", J.parse_object(utf8_text(F.col("value"))).alias("_o"))
     for name in ("byq", "status", "fw", "uptime_s"):
         typed = typed.withColumn(f"m_{name}", J.member(F.col("_o"), name))

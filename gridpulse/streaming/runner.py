@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 
 def work_root(spark: SparkSession) -> str:
@@ -43,8 +44,8 @@ def run_available(
     output_mode: str = "append",
     partition_by: list[str] | None = None,
     query_name: str | None = None,
-) -> None:
-    """Process everything available now, then stop.
+) -> StreamingQuery:
+    """Process everything available now, then stop; return the finished query.
 
     Either ``sink`` (a ``foreachBatch`` function) or ``path`` (a Parquet file
     sink) receives the data. The checkpoint makes a rerun resume where the
@@ -64,6 +65,13 @@ def run_available(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query
+
+
+def final_watermark(query: StreamingQuery) -> str | None:
+    """The event-time watermark the finished query reached (ISO text), or None without one."""
+    progress = query.lastProgress or {}
+    return (progress.get("eventTime") or {}).get("watermark")
 
 
 def stream_to_parquet(spark: SparkSession, stream: DataFrame, name: str, output_mode: str = "append") -> DataFrame:
