@@ -24,7 +24,7 @@ from ..operators import keyed as K
 from ..operators import timeseries as TS
 from ..sinks.tables import append_rows, overwrite_partitions, write_batch
 from ..sources.files import clean_lines, load_once
-from ..sources.topic import READINGS, read_table, table_path, topic_stream
+from ..sources.topic import READINGS, read_table, spread, table_path, topic_stream
 from ..streaming.runner import run_available, run_dir
 from .decoding import distinct_records, prepared_readings, readings
 
@@ -56,7 +56,7 @@ def sql_writer(table: str, quarantine: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch writer of the SQL route: accepted rows to ``table``, rejects to ``quarantine``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        routed = sql_rows(D.prepare_readings(batch)).persist()
+        routed = sql_rows(D.prepare_readings(spread(batch))).persist()
         write_batch(D.accepted(routed).select(*ENV, *SQL_COLUMNS), table, batch_id)
         write_batch(_quarantine_rows(routed, "sql"), quarantine, batch_id)
         routed.unpersist()
@@ -143,7 +143,7 @@ def point_writer(spark: SparkSession, store: str, quarantine: str) -> Callable[[
     """foreachBatch writer of the point route: merge into the store's touched (measurement, day) partitions."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prepared = D.prepare_readings(batch)
+        prepared = D.prepare_readings(spread(batch))
         routed = D.point_values(prepared).persist()
         points = TS.flatten_points(TS.build_points(D.accepted(routed)))
         merge_into_store(spark, store, points, f"{store}_staging/batch_id={batch_id}")
@@ -221,7 +221,7 @@ def keyed_insert_writer(spark: SparkSession, table: str, quarantine: str) -> Cal
     """foreachBatch writer of insert-only loads; a replayed batch finds its keys stored and adds nothing."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prepared = D.prepare_readings(batch)
+        prepared = D.prepare_readings(spread(batch))
         routed = D.keyed_values(prepared).persist()
         cands = D.row_key(D.accepted(routed)).select("rq", *K.VALUE_COLUMNS, "partition", "offset", "timestamp")
         plan = K.insert_plan(spark.table(table), cands).persist()
@@ -249,7 +249,7 @@ def keyed_upsert_writer(spark: SparkSession, table: str, location: str, quaranti
     """foreachBatch writer of upserts: only the buckets that receive keys are rewritten."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prepared = D.prepare_readings(batch)
+        prepared = D.prepare_readings(spread(batch))
         routed = D.keyed_values(prepared).persist()
         cands = D.row_key(D.accepted(routed)).select("rq", *K.VALUE_COLUMNS, "partition", "offset")
         upsert_buckets(spark, table, cands, f"{location}_staging/batch_id={batch_id}")

@@ -44,8 +44,23 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<base>/<name>.parquet``."""
-    return spark.read.parquet(table_path(base, name))
+    """Read one Parquet table ``<base>/<name>.parquet``, spread over the cluster's cores (see ``spread``)."""
+    return spread(spark.read.parquet(table_path(base, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch frame read from too few splits over all cores, before costly per-row work.
+
+    A table stored as one large file with one row group is read by a single
+    task, and every payload would then be parsed in that task. When the
+    frame has fewer partitions than the cluster has cores, the rows are dealt
+    round-robin to that many partitions. Large inputs already have many
+    splits and pass through unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def subscribe(df: DataFrame, topics: Iterable[str]) -> DataFrame:
