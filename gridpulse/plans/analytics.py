@@ -324,6 +324,22 @@ def temperature_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- volumes and sketches
 
 
+# Reference SQL (DuckDB dialect) of the device volume reports.
+TOP_DEVICES_BY_VOLUME_SQL = """
+WITH recs AS (SELECT DISTINCT "partition", "offset", key FROM messages WHERE topic = 'readings'),
+counts AS (SELECT decode(key) AS device, count(*) AS records FROM recs WHERE key IS NOT NULL GROUP BY 1)
+SELECT device, records, CAST(row_number() OVER (ORDER BY records DESC, device ASC) AS INTEGER) AS rank
+FROM counts
+QUALIFY rank <= 20
+"""
+
+HEAVY_HITTER_DEVICES_SQL = """
+WITH rows AS (SELECT decode(key) AS device FROM messages WHERE topic = 'readings' AND key IS NOT NULL),
+counts AS (SELECT device, count(*) AS est_records FROM rows GROUP BY 1)
+SELECT device, est_records FROM counts
+WHERE est_records > 0.01 * (SELECT count(*) FROM rows)
+"""
+
 def device_record_counts(spark: SparkSession, base: str) -> DataFrame:
     """Distinct readings records per non-null record key."""
     recs = distinct_records(readings(spark, base)).select(utf8_text(F.col("key")).alias("device"))

@@ -35,6 +35,66 @@ def messages(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "messages")
 
 
+# Reference SQL (DuckDB dialect, tables as views) stating what each audit below returns.
+ENVELOPE_DEDUP_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", timestampType
+FROM messages
+"""
+
+OFFSET_GAP_AUDIT_SQL = """
+SELECT topic, "partition",
+       min("offset") AS first_offset,
+       max("offset") AS last_offset,
+       count(DISTINCT "offset") AS records,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+       count(*) - count(DISTINCT "offset") AS repeated_rows
+FROM messages
+GROUP BY topic, "partition"
+"""
+
+CONSUMER_LAG_SQL = """
+WITH plan AS (
+    SELECT stream_name, topic, "partition", max(end_offset) AS planned_end
+    FROM checkpoint_offsets GROUP BY ALL
+),
+offs AS (SELECT DISTINCT topic, "partition", "offset" FROM messages),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS log_end FROM offs GROUP BY ALL)
+SELECT p.stream_name, p.topic, p."partition", p.planned_end, e.log_end,
+       e.log_end - p.planned_end AS lag_offsets,
+       (SELECT count(*) FROM offs o
+         WHERE o.topic = p.topic AND o."partition" = p."partition" AND o."offset" >= p.planned_end) AS lag_records
+FROM plan p LEFT JOIN ends e ON e.topic = p.topic AND e."partition" = p."partition"
+"""
+
+UNCOMMITTED_BATCHES_SQL = """
+WITH plan AS (SELECT DISTINCT * FROM checkpoint_offsets),
+batches AS (
+    SELECT stream_name, batch_id, sum(end_offset - start_offset) AS offsets_planned FROM plan GROUP BY ALL
+),
+sinks AS (SELECT * FROM (VALUES ('sql'), ('points'), ('keyed')) AS s(sink))
+SELECT b.stream_name, s.sink, b.batch_id, b.offsets_planned
+FROM batches b CROSS JOIN sinks s
+WHERE NOT EXISTS (
+    SELECT 1 FROM sink_commits c
+    WHERE c.stream_name = b.stream_name AND c.sink = s.sink AND c.batch_id = b.batch_id
+)
+"""
+
+SQL_TABLE_DUPLICATE_ROWS_SQL = """
+SELECT byq, address, temperature, humidity, count(*) AS copies
+FROM reading_rows
+GROUP BY ALL
+HAVING count(*) > 1
+"""
+
+READING_ROWS_CLEANUP_SQL = """
+SELECT DISTINCT
+       CASE WHEN byq = 'null' THEN NULL ELSE byq END AS byq,
+       CASE WHEN address = 'null' THEN NULL ELSE address END AS address,
+       temperature, humidity
+FROM reading_rows
+"""
+
 def envelope_dedup(spark: SparkSession, base: str) -> DataFrame:
     """One row per record position (topic, partition, offset); producer retries stay."""
     return distinct_records(messages(spark, base))

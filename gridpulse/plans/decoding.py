@@ -177,6 +177,19 @@ def key_byq_mismatch(spark: SparkSession, base: str) -> DataFrame:
     return distinct_records(rows.where(F.col("key_text").isNotNull() & F.col("byq").isNotNull() & (F.col("key_text") != F.col("byq"))))
 
 
+# Reference SQL (DuckDB dialect) of the payload size profile.
+PAYLOAD_SIZE_PROFILE_SQL = """
+SELECT topic,
+       count(*) AS records,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       CAST(min(octet_length(value)) AS INTEGER) AS min_bytes,
+       CAST(max(octet_length(value)) AS INTEGER) AS max_bytes,
+       avg(octet_length(value)) AS avg_bytes,
+       count(*) FILTER (WHERE octet_length(value) > 1024) AS over_1kb
+FROM messages
+GROUP BY topic
+"""
+
 def payload_size_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per topic: records, tombstones, value byte sizes and values over 1 KiB."""
     m = read_table(spark, base, "messages").select("topic", F.octet_length("value").alias("n"))

@@ -293,6 +293,12 @@ def keyed_table_create_if_absent(spark: SparkSession, base: str) -> DataFrame:
     return spark.table(name).select(*K.DEFAULT_SPEC.columns)
 
 
+# Reference SQL (DuckDB dialect): the md5 bucket of every keyed row.
+KEYED_BUCKET_ASSIGN_SQL = """
+SELECT rq, CAST((('0x' || substr(md5(rq), 1, 8))::UBIGINT) % 6 AS INTEGER) AS bucket
+FROM keyed_readings
+"""
+
 def keyed_bucket_assign(spark: SparkSession, base: str) -> DataFrame:
     """Bucket of every keyed row; the rows are also stored partitioned by bucket."""
     run = run_dir(spark, "keyed_buckets")
