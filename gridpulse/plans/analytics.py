@@ -23,6 +23,7 @@ from ..functions.time import seconds_between, utc_day, utc_trunc
 from ..operators import decode as D
 from ..operators.sequence import with_previous, with_running
 from ..operators.skew import salted_join, with_total
+from ..streaming.runner import materialize
 from .decoding import distinct_records, readings
 from .ingest import SQL_COLUMNS
 
@@ -52,11 +53,18 @@ def sql_rows_timed(records: DataFrame) -> DataFrame:
 
 
 def distinct_keyed(spark: SparkSession, base: str) -> DataFrame:
-    return keyed_rows(distinct_records(readings(spark, base)))
+    """Keyed-route rows, each record position once.
+
+    Copies of a record are identical, so decoding first and deduplicating the
+    narrow typed rows gives the same result while the shuffle carries a few
+    typed columns instead of the raw payload.
+    """
+    return distinct_records(keyed_rows(readings(spark, base)))
 
 
 def distinct_sql(spark: SparkSession, base: str) -> DataFrame:
-    return sql_rows_timed(distinct_records(readings(spark, base)))
+    """SQL-route rows, each record position once (decoded before the deduplicating shuffle)."""
+    return distinct_records(sql_rows_timed(readings(spark, base)))
 
 
 def _chunk(df: DataFrame) -> DataFrame:
@@ -261,7 +269,7 @@ def ewma(keyed: DataFrame, alpha: float = EWMA_ALPHA) -> DataFrame:
     spread over tasks by (device, chunk) and sorted, are then smoothed in
     Arrow batches with pandas. No task holds more than its share of chunks.
     """
-    rows = _chunk(keyed.select(*ENV, "timestamp", "byq", "temperature"))
+    rows = materialize(_chunk(keyed.select(*ENV, "timestamp", "byq", "temperature")))
     w = Window.partitionBy("byq", "_chunk").orderBy(*ORDER)
     w_all = Window.partitionBy("byq", "_chunk")
     ranked = rows.withColumn("_i", F.row_number().over(w)).withColumn("_n", F.count(F.lit(1)).over(w_all))

@@ -8,7 +8,7 @@ result is per distinct record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import json as J
@@ -113,6 +113,11 @@ def keyed_route_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return D.quarantine(prepared_readings(spark, base), "keyed")
 
 
+def with_share(per: DataFrame, group: list[str]) -> DataFrame:
+    """Add ``share``: ``records`` over the group's total, from the already aggregated (small) rows."""
+    return per.withColumn("share", F.col("records") / F.sum("records").over(Window.partitionBy(*group)))
+
+
 def _outcomes(spark: SparkSession, base: str) -> DataFrame:
     return D.route_outcomes(prepared_readings(spark, base))
 
@@ -128,14 +133,11 @@ def reject_reason_summary(spark: SparkSession, base: str) -> DataFrame:
     from ..functions.time import utc_day
 
     long = _long_outcomes(_outcomes(spark, base), "timestamp").withColumn("day", utc_day(F.col("timestamp")))
-    per = long.groupBy("route", "day", "outcome").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_distinct("partition", "offset").alias("distinct_records"),
-    )
-    totals = long.groupBy("route", "day").agg(F.count(F.lit(1)).alias("_total"))
-    return per.join(totals, on=["route", "day"]).select(
-        "route", "day", "outcome", "records", "distinct_records", (F.col("records") / F.col("_total")).alias("share")
+    per_position = long.groupBy("route", "day", "outcome", "partition", "offset").agg(F.count(F.lit(1)).alias("_n"))
+    per = per_position.groupBy("route", "day", "outcome").agg(
+        F.sum("_n").alias("records"), F.count(F.lit(1)).alias("distinct_records")
     )
+    return with_share(per, ["route", "day"]).select("route", "day", "outcome", "records", "distinct_records", "share")
 
 
 def route_divergence(spark: SparkSession, base: str) -> DataFrame:
@@ -221,8 +223,7 @@ def firmware_payload_mix(spark: SparkSession, base: str) -> DataFrame:
     )
     rows = r.select(utc_day(F.col("timestamp")).alias("day"), style.alias("style"))
     per = rows.groupBy("day", "style").agg(F.count(F.lit(1)).alias("records"))
-    totals = rows.groupBy("day").agg(F.count(F.lit(1)).alias("_total"))
-    return per.join(totals, on="day").select("day", "style", "records", (F.col("records") / F.col("_total")).alias("share"))
+    return with_share(per, ["day"]).select("day", "style", "records", "share")
 
 
 def msg_rewrite_collateral(spark: SparkSession, base: str) -> DataFrame:

@@ -79,3 +79,14 @@ def stream_to_parquet(spark: SparkSession, stream: DataFrame, name: str, output_
     base = run_dir(spark, name)
     run_available(stream, f"{base}/_checkpoint", path=f"{base}/out", output_mode=output_mode)
     return spark.read.schema(stream.schema).parquet(f"{base}/out")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it back, cutting its lineage.
+
+    For inputs that several branches of one plan read, which the optimizer
+    would otherwise recompute per branch. The files survive the loss of any
+    executor.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
