@@ -231,29 +231,41 @@ def _smooth_chunks(alpha: float):
     """Exponential smoothing of readings sorted by device, chunk and order, each chunk from its carry.
 
     A chunk's first reading ``x`` becomes ``alpha * x + (1 - alpha) * carry``;
-    pandas then runs the recurrence over all chunks of the batch at once. A
-    chunk cut by a batch boundary continues from the last value before it.
+    the recurrence then advances one position at a time for all chunks of the
+    Arrow batch together, so the Python steps number the longest chunk, not
+    the rows. A chunk cut by a batch boundary continues from the last value
+    before it.
     """
 
     def smooth(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last_key, last_value = None, 0.0
         for pdf in batches:
-            if pdf.empty:
+            n = len(pdf)
+            if n == 0:
                 continue
-            pdf = pdf.reset_index(drop=True)
-            key = pdf["byq"].astype(str) + "|" + pdf["_chunk"].astype(str)
-            starts = key.ne(key.shift())
+            byq = pdf["byq"].to_numpy()
+            chunk = pdf["_chunk"].to_numpy()
+            starts = np.ones(n, dtype=bool)
+            starts[1:] = (byq[1:] != byq[:-1]) | (chunk[1:] != chunk[:-1])
             start_value = pdf["carry"].to_numpy(dtype="float64").copy()
-            if last_key is not None and key.iloc[0] == last_key:
+            if last_key is not None and (byq[0], chunk[0]) == last_key:
                 start_value[0] = last_value
-            x = pdf["temperature"].to_numpy(dtype="float64").copy()
-            first = starts.to_numpy()
-            x[first] = alpha * x[first] + (1.0 - alpha) * start_value[first]
-            group = starts.cumsum()
-            smoothed = pd.Series(x).groupby(group).ewm(alpha=alpha, adjust=False).mean().droplevel(0).sort_index()
+            x = pdf["temperature"].to_numpy(dtype="float64")
+            index = np.arange(n)
+            position = index - np.maximum.accumulate(np.where(starts, index, 0))
+            order = np.argsort(position, kind="stable")
+            counts = np.bincount(position)
+            y = np.empty(n)
+            first = order[: counts[0]]
+            y[first] = alpha * x[first] + (1.0 - alpha) * start_value[first]
+            done = counts[0]
+            for c in counts[1:]:
+                idx = order[done : done + c]
+                y[idx] = (1.0 - alpha) * y[idx - 1] + alpha * x[idx]
+                done += c
             out = pdf[["topic", "partition", "offset", "byq", "timestamp", "temperature"]].copy()
-            out["ewma"] = smoothed.to_numpy()
-            last_key, last_value = key.iloc[-1], float(out["ewma"].iloc[-1])
+            out["ewma"] = y
+            last_key, last_value = (byq[-1], chunk[-1]), float(y[-1])
             yield out
 
     return smooth
