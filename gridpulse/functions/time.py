@@ -27,6 +27,11 @@ def utc_hour(ts: Column) -> Column:
     return utc_trunc(ts, 3600)
 
 
+def utc_hour_of_day(ts: Column) -> Column:
+    """The UTC hour of day (0 to 23) of a timestamp, whatever the session time zone."""
+    return F.pmod(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)), F.lit(24)).cast("int")
+
+
 def epoch_nanos(ts: Column) -> Column:
     """Epoch nanoseconds of a (microsecond-precision) timestamp."""
     return F.unix_micros(ts) * F.lit(1000)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from ..functions.text import utf8_text
-from ..functions.time import seconds_between, utc_day, utc_trunc
+from ..functions.time import seconds_between, utc_day, utc_hour_of_day, utc_trunc
 from ..operators import decode as D
 from ..operators.sequence import with_previous, with_running
 from ..operators.skew import salted_join, with_total
@@ -313,7 +313,7 @@ def anomaly_scores(keyed: DataFrame) -> DataFrame:
     about a standard z-score for normal data and NULL when the device never
     varies at that hour. ``|score| > 3.5`` is flagged.
     """
-    rows = keyed.withColumn("hour_of_day", F.hour(F.col("timestamp")))
+    rows = keyed.withColumn("hour_of_day", utc_hour_of_day(F.col("timestamp")))
     group = ["byq", "hour_of_day"]
     base = rows.groupBy(*group).agg(
         F.percentile_approx("temperature", 0.5, 10000).alias("median"), F.count(F.lit(1)).alias("baseline_readings")
