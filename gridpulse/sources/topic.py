@@ -22,6 +22,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from ..functions.json import allow_last_duplicate
+
 ENVELOPE_SCHEMA = StructType(
     [
         StructField("key", BinaryType()),
@@ -87,7 +89,13 @@ def topic_stream(
     topics: Iterable[str] | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming read of topic snapshot files with the envelope schema."""
+    """Streaming read of topic snapshot files with the envelope schema.
+
+    A streaming query runs on a copy of the session taken when it starts, so
+    the JSON setting the decoders rely on (the last of repeated members wins)
+    is made here, before any query over this source starts.
+    """
+    allow_last_duplicate(spark)
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -97,6 +105,7 @@ def topic_stream(
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: Iterable[str], **options: str) -> DataFrame:
     """Streaming read from a Kafka cluster (needs the spark-sql-kafka package on the cluster)."""
+    allow_last_duplicate(spark)
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
