@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..operators import decode as D
 from ..operators import keyed as K
 from ..operators import timeseries as TS
-from ..sinks.tables import append_rows, overwrite_partitions, write_batch
+from ..sinks.tables import append_rows, balanced, overwrite_partitions, write_batch, write_partitioned
 from ..sources.files import clean_lines, load_once
 from ..sources.topic import READINGS, read_table, spread, table_path, topic_stream
 from ..streaming.runner import run_available, run_dir
@@ -171,9 +171,9 @@ def readings_to_time_series(spark: SparkSession, base: str) -> DataFrame:
     """Stream readings into the time-series store; return the store afterwards."""
     run = run_dir(spark, "series_store")
     store = f"{run}/store"
-    TS.store_partitions(read_table(spark, base, "series_points").select(*TS.STORE_COLUMNS)).write.partitionBy(
-        "measurement", "day"
-    ).parquet(store)
+    write_partitioned(
+        TS.store_partitions(read_table(spark, base, "series_points").select(*TS.STORE_COLUMNS)), store, ["measurement", "day"]
+    )
     run_available(readings_stream(spark, base), f"{run}/_checkpoint", sink=point_writer(spark, store, f"{run}/quarantine"))
     return spark.read.parquet(store).select(*TS.STORE_COLUMNS)
 
@@ -213,7 +213,7 @@ def _load_keyed_table(spark: SparkSession, base: str, run: str) -> str:
     """Create the run's keyed table (6 buckets on rq) and load the current content once."""
     name = f"keyed_{run.rsplit('-', 1)[-1]}"
     K.create_if_absent(spark, name, location=f"{run}/keyed")
-    K.with_bucket(keyed_existing(spark, base)).select(*K.DEFAULT_SPEC.columns, "bucket").write.insertInto(name)
+    K.with_bucket(keyed_existing(spark, base)).select(*K.DEFAULT_SPEC.columns, "bucket").transform(lambda d: balanced(d, ["bucket"])).write.insertInto(name)
     return name
 
 
@@ -225,7 +225,7 @@ def keyed_insert_writer(spark: SparkSession, table: str, quarantine: str) -> Cal
         routed = D.keyed_values(prepared).persist()
         cands = D.row_key(D.accepted(routed)).select("rq", *K.VALUE_COLUMNS, "partition", "offset", "timestamp")
         plan = K.insert_plan(spark.table(table), cands).persist()
-        plan.where(F.col("conflict").isNull()).select(*K.DEFAULT_SPEC.columns, "bucket").write.insertInto(table)
+        plan.where(F.col("conflict").isNull()).select(*K.DEFAULT_SPEC.columns, "bucket").transform(lambda d: balanced(d, ["bucket"])).write.insertInto(table)
         dup = plan.where(F.col("conflict").isNotNull()).select(
             F.lit(READINGS).alias("topic"), "partition", "offset", "timestamp", F.lit("keyed").alias("route"),
             F.lit("duplicate_key").alias("reject_reason"), F.lit(None).cast("string").alias("raw"),
@@ -264,8 +264,8 @@ def upsert_buckets(spark: SparkSession, table: str, cands: DataFrame, staging: s
     touched = K.with_bucket(cands).select("bucket").distinct()
     stored = spark.table(table).join(touched, on="bucket", how="left_semi").drop("bucket")
     merged = K.upsert_merge(stored, cands)
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    spark.read.parquet(staging).select(*K.DEFAULT_SPEC.columns, "bucket").write.insertInto(table, overwrite=True)
+    write_partitioned(merged, staging, ["bucket"], mode="overwrite")
+    spark.read.parquet(staging).select(*K.DEFAULT_SPEC.columns, "bucket").transform(lambda d: balanced(d, ["bucket"])).write.insertInto(table, overwrite=True)
 
 
 def readings_keyed_upsert(spark: SparkSession, base: str) -> DataFrame:
@@ -303,7 +303,7 @@ def keyed_bucket_assign(spark: SparkSession, base: str) -> DataFrame:
     """Bucket of every keyed row; the rows are also stored partitioned by bucket."""
     run = run_dir(spark, "keyed_buckets")
     rows = K.with_bucket(keyed_existing(spark, base))
-    rows.write.partitionBy("bucket").parquet(f"{run}/keyed")
+    write_partitioned(rows, f"{run}/keyed", ["bucket"])
     return spark.read.parquet(f"{run}/keyed").select("rq", "bucket")
 
 

@@ -21,6 +21,21 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows regrouped by the storage partition columns before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution size the output: a small
+    partition value becomes one file instead of one file per upstream task,
+    and a large one is split across tasks instead of landing in one.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
+def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet partitioned by ``partition_by``, with balanced files per partition."""
+    balanced(df, partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+
+
 def overwrite_partitions(
     spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str], staging: str
 ) -> None:
@@ -31,7 +46,7 @@ def overwrite_partitions(
     dynamic partition overwrite. Other partitions stay untouched. Keep the
     staging copy until the overwrite has succeeded.
     """
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+    write_partitioned(df, staging, partition_by, mode="overwrite")
     staged = spark.read.parquet(staging)
     (
         staged.write.mode("overwrite")
