@@ -80,6 +80,37 @@ WHERE NOT EXISTS (
 )
 """
 
+PRODUCER_RETRY_DUPLICATES_SQL = """
+WITH recs AS (SELECT DISTINCT * FROM messages)
+SELECT topic, "partition", key, "timestamp",
+       min("offset") AS first_offset, count(*) AS copies, list_sort(list("offset")) AS offsets
+FROM recs
+GROUP BY topic, "partition", key, value, "timestamp"
+HAVING count(*) > 1
+"""
+
+INGEST_RATE_PER_MINUTE_SQL = """
+WITH per AS (
+    SELECT topic, date_trunc('minute', "timestamp") AS minute, "partition", "offset",
+           count(*) AS n, sum(coalesce(octet_length(value), 0)) AS b
+    FROM messages GROUP BY ALL
+)
+SELECT topic, minute, CAST(sum(n) AS BIGINT) AS records, count(*) AS distinct_records, CAST(sum(b) AS BIGINT) AS bytes
+FROM per GROUP BY ALL
+"""
+
+FANOUT_RESTART_REPLAY_SQL = """
+WITH plan AS (SELECT DISTINCT * FROM checkpoint_offsets),
+last AS (SELECT stream_name, sink, max(batch_id) AS last_committed FROM sink_commits GROUP BY ALL)
+SELECT p.stream_name, l.sink, p.topic, p."partition", max(l.last_committed) AS last_committed,
+       count(DISTINCT p.batch_id) FILTER (WHERE p.batch_id > l.last_committed) AS pending_batches,
+       min(p.start_offset) FILTER (WHERE p.batch_id > l.last_committed) AS replay_from,
+       max(p.end_offset) FILTER (WHERE p.batch_id > l.last_committed) AS replay_until,
+       max(p.end_offset) AS resume_offset
+FROM plan p JOIN last l ON l.stream_name = p.stream_name
+GROUP BY p.stream_name, l.sink, p.topic, p."partition"
+"""
+
 SQL_TABLE_DUPLICATE_ROWS_SQL = """
 SELECT byq, address, temperature, humidity, count(*) AS copies
 FROM reading_rows
