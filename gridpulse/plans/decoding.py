@@ -17,7 +17,7 @@ from ..functions.text import rewrite_msg, utf8_text
 from ..operators import decode as D
 from ..operators import timeseries as TS
 from ..sources.topic import READINGS, read_table, subscribe, table_path, topic_stream
-from ..streaming.runner import stream_to_parquet
+from ..streaming.runner import run_dir, stream_to_parquet
 
 ENV = list(D.ENVELOPE)
 
@@ -252,6 +252,17 @@ def heartbeats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def heartbeat_decode_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Heartbeat records as typed status rows with a reject reason and the raw payload."""
-    hb = heartbeats(spark, base)
-    return hb.select(*ENV, "byq", "status", "fw", "uptime_s", "rssi", "reject_reason", F.col("payload").alias("raw"))
+    """Heartbeat records as typed status rows with a reject reason and the raw payload.
+
+    One pass writes both outputs: accepted rows to the typed heartbeat table
+    (``table=heartbeats``) and rejects with envelope, raw payload and reason
+    to quarantine (``table=quarantine``), as two partitions of one write. The
+    rows of both are returned.
+    """
+    hb = heartbeats(spark, base).select(
+        *ENV, "byq", "status", "fw", "uptime_s", "rssi", "reject_reason", F.col("payload").alias("raw")
+    )
+    target = F.when(F.col("reject_reason").isNull(), "heartbeats").otherwise("quarantine").alias("table")
+    run = run_dir(spark, "heartbeat_decode")
+    hb.select("*", target).write.partitionBy("table").parquet(run)
+    return spark.read.schema(hb.schema).parquet(run)

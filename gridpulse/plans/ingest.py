@@ -14,6 +14,7 @@ once; the jobs then return what the store holds afterwards.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ from .decoding import distinct_records, prepared_readings, readings
 ENV = list(D.ENVELOPE)
 SQL_COLUMNS = ["byq", "address", "temperature", "humidity"]
 PREVIEW_ROWS = 10
+PREVIEW_LOG = logging.getLogger("gridpulse.preview")
 
 
 def readings_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -111,9 +113,10 @@ def file_backfill_to_sql(spark: SparkSession, base: str) -> DataFrame:
 
 
 def batch_preview(spark: SparkSession, base: str) -> DataFrame:
-    """The ten records with the smallest (partition, offset) of a batch, payload as received."""
-    recs = distinct_records(readings(spark, base))
-    return preview(recs)
+    """Stream the readings topic and preview every micro-batch; return the preview rows of all batches."""
+    run = run_dir(spark, "batch_preview")
+    run_available(readings_stream(spark, base), f"{run}/_checkpoint", sink=preview_writer(spark, f"{run}/preview"))
+    return _read_batches(spark, f"{run}/preview").select("topic", "partition", "offset", "payload")
 
 
 def preview(batch: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
@@ -125,6 +128,23 @@ def preview(batch: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     return top.select("topic", "partition", "offset", D.utf8_text(F.col("value")).alias("payload"))
 
 
+def preview_writer(spark: SparkSession, path: str, n: int = PREVIEW_ROWS) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer that logs the first ``n`` raw payloads of each batch and keeps them under ``path``.
+
+    At most ``n`` rows reach the driver, which logs them for an operator
+    watching the stream.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        shown = preview(batch, n)
+        rows = shown.collect()
+        for r in rows:
+            PREVIEW_LOG.info("batch %d %s:%d:%d %s", batch_id, r["topic"], r["partition"], r["offset"], r["payload"])
+        write_batch(spark.createDataFrame(rows, shown.schema), path, batch_id)
+
+    return write
+
+
 # ---------------------------------------------------------------- point route
 
 
