@@ -26,7 +26,7 @@ from ..operators import timeseries as TS
 from ..sinks.tables import append_rows, balanced, overwrite_partitions, write_batch, write_partitioned
 from ..sources.files import clean_lines, load_once
 from ..sources.topic import READINGS, read_table, spread, table_path, topic_stream
-from ..streaming.runner import run_available, run_dir
+from ..streaming.runner import path_exists, run_available, run_dir
 from .decoding import distinct_records, prepared_readings, readings
 
 ENV = list(D.ENVELOPE)
@@ -237,21 +237,36 @@ def _load_keyed_table(spark: SparkSession, base: str, run: str) -> str:
     return name
 
 
-def keyed_insert_writer(spark: SparkSession, table: str, quarantine: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer of insert-only loads; a replayed batch finds its keys stored and adds nothing."""
+def keyed_insert_writer(
+    spark: SparkSession, table: str, quarantine: str, log: str
+) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer of insert-only loads, exact when a batch is replayed.
+
+    Each batch's candidates are classified once, against the table as it was
+    before the batch, and the classification is written to
+    ``<log>/batch_id=<n>``. The insert and the duplicate-key rejects are both
+    read from that file. So inserting cannot change the classification, and a
+    replay of the batch reuses it: it inserts only the planned rows the table
+    still lacks and reports the same rejects, whether the first attempt
+    stopped before or after its insert.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         prepared = D.prepare_readings(spread(batch))
         routed = D.keyed_values(prepared).persist()
-        cands = D.row_key(D.accepted(routed)).select("rq", *K.VALUE_COLUMNS, "partition", "offset", "timestamp")
-        plan = K.insert_plan(spark.table(table), cands).persist()
-        plan.where(F.col("conflict").isNull()).select(*K.DEFAULT_SPEC.columns, "bucket").transform(lambda d: balanced(d, ["bucket"])).write.insertInto(table)
+        planned = f"{log}/batch_id={batch_id}"
+        if not path_exists(spark, f"{planned}/_SUCCESS"):
+            cands = D.row_key(D.accepted(routed)).select("rq", *K.VALUE_COLUMNS, "partition", "offset", "timestamp")
+            K.insert_plan(spark.table(table), cands).write.mode("overwrite").parquet(planned)
+        plan = spark.read.parquet(planned)
+        stored_keys = spark.table(table).select("rq")
+        new_rows = plan.where(F.col("conflict").isNull()).join(stored_keys, on="rq", how="left_anti")
+        new_rows.select(*K.DEFAULT_SPEC.columns, "bucket").transform(lambda d: balanced(d, ["bucket"])).write.insertInto(table)
         dup = plan.where(F.col("conflict").isNotNull()).select(
             F.lit(READINGS).alias("topic"), "partition", "offset", "timestamp", F.lit("keyed").alias("route"),
             F.lit("duplicate_key").alias("reject_reason"), F.lit(None).cast("string").alias("raw"),
         )
         write_batch(_quarantine_rows(routed, "keyed").unionByName(dup), quarantine, batch_id)
-        plan.unpersist()
         routed.unpersist()
 
     return write
@@ -261,7 +276,8 @@ def readings_keyed_insert(spark: SparkSession, base: str) -> DataFrame:
     """Stream readings into the keyed table, insert only; return the table afterwards."""
     run = run_dir(spark, "keyed_insert")
     table = _load_keyed_table(spark, base, run)
-    run_available(readings_stream(spark, base), f"{run}/_checkpoint", sink=keyed_insert_writer(spark, table, f"{run}/quarantine"))
+    writer = keyed_insert_writer(spark, table, f"{run}/quarantine", f"{run}/keyed_log")
+    run_available(readings_stream(spark, base), f"{run}/_checkpoint", sink=writer)
     return spark.table(table).select(*K.DEFAULT_SPEC.columns, "bucket")
 
 

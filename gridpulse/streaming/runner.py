@@ -30,6 +30,13 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of a job."""
     return f"{work_root(spark)}/gridpulse/{name}-{uuid.uuid4().hex[:12]}"

@@ -47,3 +47,35 @@ def test_failure_between_sinks_then_restart(spark, tables, split_topic):
     got = sorted(map(tuple, table.select(*cols).collect()), key=repr)
     want = sorted(map(tuple, expected.select(*cols).collect()), key=repr)
     assert got == want
+
+
+def _keyed_run(spark, tables, split_topic, fail_after_batch=None):
+    run = run_dir(spark, f"keyed-restart-{uuid.uuid4().hex[:6]}")
+    table = ingest._load_keyed_table(spark, tables, run)
+    to_keyed = ingest.keyed_insert_writer(spark, table, f"{run}/quarantine", f"{run}/keyed_log")
+    failed = []
+
+    def flaky(batch, batch_id):
+        to_keyed(batch, batch_id)
+        if batch_id == fail_after_batch and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("injected failure after the keyed insert")
+
+    def start():
+        stream = topic_stream(spark, split_topic, [READINGS], max_files_per_trigger=1)
+        run_available(stream, f"{run}/_checkpoint", sink=flaky)
+
+    if fail_after_batch is not None:
+        with pytest.raises(Exception):
+            start()
+    start()
+    rows = sorted(map(tuple, spark.table(table).collect()), key=repr)
+    q = spark.read.option("basePath", f"{run}/quarantine").parquet(f"{run}/quarantine/batch_id=*")
+    reasons = sorted(map(tuple, q.groupBy("reject_reason").count().collect()))
+    return rows, reasons
+
+
+def test_keyed_insert_replay_is_exact(spark, tables, split_topic):
+    clean = _keyed_run(spark, tables, split_topic)
+    replayed = _keyed_run(spark, tables, split_topic, fail_after_batch=1)
+    assert replayed == clean
