@@ -17,7 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared work folder: ``spark.checkpoint.dir``, set to a new local folder only when unset."""
+    """The shared work folder: ``spark.checkpoint.dir``.
+
+    Only a session in local mode, where driver and executors share one disk,
+    falls back to a new local folder when the setting is unset. A cluster
+    session without it fails here, since a folder on one machine is not seen by
+    the others and does not survive losing that machine.
+    """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -25,6 +31,11 @@ def work_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder on shared storage; "
+            "stream checkpoints and written stores are kept there"
+        )
     local = tempfile.mkdtemp(prefix="gridpulse-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
