@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .appName("gridpulse-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(work / "warehouse"))
