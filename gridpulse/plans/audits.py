@@ -241,6 +241,35 @@ def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB dialect) for the offset-log check: a batch planned with
+# several ranges is walked by its smallest start and largest end.
+CHECKPOINT_RANGE_AUDIT_SQL = """
+WITH plan AS (SELECT DISTINCT * FROM checkpoint_offsets),
+per_batch AS (
+    SELECT stream_name, topic, "partition", batch_id,
+           min(start_offset) AS start_offset,
+           max(end_offset) AS end_offset,
+           count(*) AS ranges,
+           bool_or(end_offset = start_offset) AS empty
+    FROM plan
+    GROUP BY stream_name, topic, "partition", batch_id
+),
+walked AS (
+    SELECT *, lag(end_offset) OVER (PARTITION BY stream_name, topic, "partition" ORDER BY batch_id) AS prev_end
+    FROM per_batch
+)
+SELECT stream_name, topic, "partition",
+       count(*) AS batches,
+       count(*) FILTER (WHERE empty) AS empty_ranges,
+       count(*) FILTER (WHERE start_offset > prev_end) AS gaps,
+       count(*) FILTER (WHERE start_offset < prev_end) AS overlaps,
+       count(*) FILTER (WHERE ranges > 1) AS conflicting,
+       max(end_offset) AS covered_until
+FROM walked
+GROUP BY stream_name, topic, "partition"
+"""
+
+
 def checkpoint_range_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per stream and partition: batches, empty ranges, gaps, overlaps, conflicting re-plans, coverage."""
     keys = ["stream_name", "topic", "partition"]
