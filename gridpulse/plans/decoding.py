@@ -265,4 +265,4 @@ def heartbeat_decode_quarantine(spark: SparkSession, base: str) -> DataFrame:
     target = F.when(F.col("reject_reason").isNull(), "heartbeats").otherwise("quarantine").alias("table")
     run = run_dir(spark, "heartbeat_decode")
     hb.select("*", target).write.partitionBy("table").parquet(run)
-    return spark.read.schema(hb.schema).parquet(run)
+    return spark.read.schema(hb.schema).parquet(run).select(*hb.columns)
