@@ -37,6 +37,14 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(ENV)
 
 
+# Reference SQL (DuckDB dialect): the readings topic with the envelope unchanged, repeats included.
+TOPIC_SUBSCRIBE_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType
+FROM messages
+WHERE topic IN ('readings')
+"""
+
+
 def topic_subscribe(spark: SparkSession, base: str, topics: tuple[str, ...] = (READINGS,)) -> DataFrame:
     """Records of the chosen topics, read as a stream with the envelope schema and written out."""
     stream = topic_stream(spark, table_path(base, "messages"), topics)
@@ -93,6 +101,15 @@ def strict_decode(spark: SparkSession, base: str) -> DataFrame:
     return k.select(*ENV, "byq", "address", "temperature", "humidity")
 
 
+# Reference SQL (DuckDB dialect): the position key topic:partition:offset of each readings record.
+REPLAY_SAFE_ROW_KEY_SQL = """
+SELECT topic, "partition", "offset",
+       topic || ':' || CAST("partition" AS VARCHAR) || ':' || CAST("offset" AS VARCHAR) AS rq
+FROM messages
+WHERE topic = 'readings'
+"""
+
+
 def replay_safe_row_key(spark: SparkSession, base: str) -> DataFrame:
     """The record-position key ``topic:partition:offset`` of each readings record."""
     return D.row_key(readings(spark, base)).select(*ENV, "rq")
