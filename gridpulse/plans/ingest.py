@@ -314,6 +314,13 @@ def readings_keyed_upsert(spark: SparkSession, base: str) -> DataFrame:
     return spark.table(table).select(*K.DEFAULT_SPEC.columns, "bucket")
 
 
+# Reference SQL (DuckDB dialect): an existing keyed table comes back unchanged.
+KEYED_TABLE_CREATE_IF_ABSENT_SQL = """
+SELECT rq, byq, address, temperature, humidity
+FROM keyed_readings
+"""
+
+
 def keyed_table_create_if_absent(spark: SparkSession, base: str) -> DataFrame:
     """Create the keyed table when missing (twice, to show the second call leaves it alone); return its rows.
 
@@ -335,6 +342,7 @@ SELECT rq, CAST((('0x' || substr(md5(rq), 1, 8))::UBIGINT) % 6 AS INTEGER) AS bu
 FROM keyed_readings
 """
 
+
 def keyed_bucket_assign(spark: SparkSession, base: str) -> DataFrame:
     """Bucket of every keyed row; the rows are also stored partitioned by bucket."""
     run = run_dir(spark, "keyed_buckets")
