@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections import defaultdict
 
@@ -10,7 +11,7 @@ import pytest
 
 from gridpulse.plans import decoding
 
-from .test_routes_python import expected
+from .test_routes_python import _reject_constant, _text, expected
 
 ROUTES = ("sql", "points", "keyed")
 
@@ -49,3 +50,46 @@ def test_device_reject_rates(spark, folder):
         for x in decoding.device_reject_rates(spark, folder).collect()
     }
     assert got == exp
+
+
+def test_reject_reason_summary(spark, folder):
+    outcomes = expected(folder)
+    m = pd.read_parquet(os.path.join(folder, "messages.parquet"))
+    records = defaultdict(int)
+    positions = defaultdict(set)
+    totals = defaultdict(int)
+    for r in m[m.topic == "readings"].itertuples():
+        ts = r.timestamp.tz_convert("UTC") if r.timestamp.tzinfo is not None else r.timestamp
+        day = ts.date()
+        for i, route in enumerate(ROUTES):
+            k = (route, day, outcomes[(r.partition, r.offset)][i])
+            records[k] += 1
+            positions[k].add((r.partition, r.offset))
+            totals[(route, day)] += 1
+    exp = {k: (n, len(positions[k]), round(n / totals[k[:2]], 9)) for k, n in records.items()}
+    got = {
+        (x.route, x.day, x.outcome): (x.records, x.distinct_records, round(x.share, 9))
+        for x in decoding.reject_reason_summary(spark, folder).collect()
+    }
+    assert got == exp
+
+
+def test_key_byq_mismatch(spark, folder):
+    m = pd.read_parquet(os.path.join(folder, "messages.parquet"))
+    exp = {}
+    for r in m[m.topic == "readings"].itertuples():
+        if r.key is None or r.value is None:
+            continue
+        try:
+            o = json.loads(bytes(r.value).decode("utf-8", "replace").replace("msg", "humidity"), parse_constant=_reject_constant)
+        except ValueError:
+            continue
+        if not isinstance(o, dict) or o.get("byq") is None:
+            continue
+        key_text, byq = bytes(r.key).decode("utf-8", "replace"), _text(o["byq"])
+        if key_text != byq:
+            exp[("readings", r.partition, r.offset)] = (key_text, byq)
+    got = {
+        (x.topic, x.partition, x.offset): (x.key_text, x.byq) for x in decoding.key_byq_mismatch(spark, folder).collect()
+    }
+    assert got == exp
