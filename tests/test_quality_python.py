@@ -9,7 +9,7 @@ from collections import defaultdict
 import pandas as pd
 import pytest
 
-from gridpulse.plans import decoding
+from gridpulse.plans import audits, decoding
 
 from .test_routes_python import _reject_constant, _text, expected
 
@@ -93,3 +93,83 @@ def test_key_byq_mismatch(spark, folder):
         (x.topic, x.partition, x.offset): (x.key_text, x.byq) for x in decoding.key_byq_mismatch(spark, folder).collect()
     }
     assert got == exp
+
+
+KNOWN = {"byq", "address", "temperature", "humidity"}
+
+
+def _members(value: bytes, rewrite: bool):
+    """Top-level member names of a payload that is one JSON object, else None."""
+    text = bytes(value).decode("utf-8", "replace")
+    if rewrite:
+        text = text.replace("msg", "humidity")
+    try:
+        pairs = json.loads(text, parse_constant=_reject_constant, object_pairs_hook=lambda p: p)
+    except ValueError:
+        return None
+    return [n for n, _ in pairs] if isinstance(pairs, list) and text.lstrip().startswith("{") else None
+
+
+def _utc_naive(ts):
+    return (ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo is not None else ts).to_pydatetime()
+
+
+def _readings(folder):
+    m = pd.read_parquet(os.path.join(folder, "messages.parquet"))
+    return m[m.topic == "readings"]
+
+
+def test_unknown_key_inventory(spark, folder):
+    acc = {}
+    for r in _readings(folder).itertuples():
+        names = None if r.value is None else _members(r.value, rewrite=True)
+        for name in set(names or ()) - KNOWN:
+            n, devices, first, last = acc.get(name, (0, set(), r.timestamp, r.timestamp))
+            if r.key is not None:
+                devices.add(bytes(r.key))
+            acc[name] = (n + 1, devices, min(first, r.timestamp), max(last, r.timestamp))
+    exp = {k: (n, len(d), _utc_naive(f), _utc_naive(la)) for k, (n, d, f, la) in acc.items()}
+    got = {
+        x.member: (x.records, x.devices, x.first_seen, x.last_seen)
+        for x in decoding.unknown_key_inventory(spark, folder).collect()
+    }
+    assert got == exp
+
+
+def test_firmware_payload_mix(spark, folder):
+    counts = defaultdict(int)
+    per_day = defaultdict(int)
+    for r in _readings(folder).drop_duplicates(["partition", "offset"]).itertuples():
+        names = None if r.value is None else _members(r.value, rewrite=False)
+        if names is None:
+            style = "unparsed"
+        else:
+            has_msg, has_humidity = "msg" in names, "humidity" in names
+            style = "both" if has_msg and has_humidity else "msg" if has_msg else "humidity" if has_humidity else "neither"
+        day = _utc_naive(r.timestamp).date()
+        counts[(day, style)] += 1
+        per_day[day] += 1
+    exp = {k: (n, round(n / per_day[k[0]], 9)) for k, n in counts.items()}
+    got = {(x.day, x.style): (x.records, round(x.share, 9)) for x in decoding.firmware_payload_mix(spark, folder).collect()}
+    assert got == exp
+
+
+def test_device_site_changes(spark, folder):
+    outcomes = expected(folder)
+    seen = {}
+    for r in _readings(folder).itertuples():
+        sql, _, _, values = outcomes[(r.partition, r.offset)]
+        if sql != "ok" or values[0] is None or values[1] is None:
+            continue
+        byq, address = values[0], values[1]
+        addresses, first, last = seen.get(byq, (set(), r.timestamp, r.timestamp))
+        addresses.add(address)
+        seen[byq] = (addresses, min(first, r.timestamp), max(last, r.timestamp))
+    exp = {
+        b: (len(a), tuple(sorted(a)), _utc_naive(f), _utc_naive(la)) for b, (a, f, la) in seen.items() if len(a) >= 2
+    }
+    got = {
+        x.byq: (x.sites, tuple(x.addresses), x.first_seen, x.last_seen)
+        for x in audits.device_site_changes(spark, folder).collect()
+    }
+    assert got == exp
