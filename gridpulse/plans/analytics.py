@@ -127,8 +127,13 @@ def humidity_range_violations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def normalized_address(address: F.Column) -> F.Column:
-    """Site text trimmed, inner white space runs made one space, Unicode lower case."""
-    return F.lower(F.trim(F.regexp_replace(address, r"\s+", " ")))
+    """Site text trimmed, inner white space runs made one space, Unicode lower case.
+
+    ``(?U)`` makes ``\\s`` match every Unicode white space character (such as
+    no-break and ideographic spaces), not only the ASCII ones; each run becomes
+    one plain space, which ``trim`` then removes at the ends.
+    """
+    return F.lower(F.trim(F.regexp_replace(address, r"(?U)\s+", " ")))
 
 
 def address_variants(spark: SparkSession, base: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import defaultdict
 import pandas as pd
 import pytest
 
-from gridpulse.plans import audits, decoding
+from gridpulse.plans import analytics, audits, decoding
 
 from .test_routes_python import _reject_constant, _text, expected
 
@@ -173,3 +173,80 @@ def test_device_site_changes(spark, folder):
         for x in audits.device_site_changes(spark, folder).collect()
     }
     assert got == exp
+
+
+# Unicode White_Space: what Python's isspace() accepts, less the four ASCII information separators.
+def _white(ch: str) -> bool:
+    return ch.isspace() and ch not in "\x1c\x1d\x1e\x1f"
+
+
+def _normalized(address: str) -> str:
+    words, word = [], []
+    for ch in address:
+        if _white(ch):
+            if word:
+                words.append("".join(word))
+                word = []
+        else:
+            word.append(ch)
+    if word:
+        words.append("".join(word))
+    return " ".join(words).lower()
+
+
+def test_normalized_address_handles_unicode_space(spark):
+    # Made-up site names with tabs, no-break, ideographic and line-separator spaces.
+    names = ["  Main\tSt\u00a0 1 ", "main st 1", "MAIN ST\u30001", "Main \u2028 St 1 ", "\u00dcnter\u3000 Weg", None]
+    df = spark.createDataFrame([(n,) for n in names], "address STRING")
+    got = [r[0] for r in df.select(analytics.normalized_address(df["address"])).collect()]
+    assert got == [None if n is None else _normalized(n) for n in names]
+    assert len(set(got[:4])) == 1
+
+
+def test_address_variants(spark, folder):
+    outcomes = expected(folder)
+    raw = defaultdict(int)
+    for r in _readings(folder).itertuples():
+        sql, _, _, values = outcomes[(r.partition, r.offset)]
+        if sql == "ok" and values[1] is not None:
+            raw[values[1]] += 1
+    groups = defaultdict(list)
+    for address, n in raw.items():
+        groups[_normalized(address)].append((address, n))
+    exp = {
+        k: (tuple(sorted(a for a, _ in v)), sum(n for _, n in v)) for k, v in groups.items() if len(v) >= 2
+    }
+    got = {x.address_norm: (tuple(x.variants), x.records) for x in analytics.address_variants(spark, folder).collect()}
+    assert got == exp
+
+
+def test_payload_text(spark, folder):
+    m = pd.read_parquet(os.path.join(folder, "messages.parquet"))
+    text = lambda b: None if b is None else bytes(b).decode("utf-8", "replace")
+    exp = sorted(
+        ((r.topic, r.partition, r.offset, _utc_naive(r.timestamp), text(r.key), text(r.value)) for r in m.itertuples()),
+        key=repr,
+    )
+    got = sorted(
+        (tuple(x) for x in decoding.payload_text(spark, folder)
+         .select("topic", "partition", "offset", "timestamp", "key_text", "payload").collect()),
+        key=repr,
+    )
+    assert got == exp
+
+
+def test_humidity_range_violations(spark, folder):
+    outcomes = expected(folder)
+    exp = {}
+    for r in _readings(folder).itertuples():
+        if outcomes[(r.partition, r.offset)][2] != "ok":
+            continue
+        o = json.loads(bytes(r.value).decode("utf-8", "replace").replace("msg", "humidity"))
+        h = float(o["humidity"])
+        if h < 0 or h > 100:
+            exp[("readings", r.partition, r.offset)] = (o["byq"], h, _utc_naive(r.timestamp))
+    got = {
+        (x.topic, x.partition, x.offset): (x.byq, x.humidity, x.timestamp)
+        for x in analytics.humidity_range_violations(spark, folder).collect()
+    }
+    assert got == exp
