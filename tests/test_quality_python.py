@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import json
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
 
-from gridpulse.plans import analytics, audits, decoding
+from gridpulse.plans import analytics, audits, decoding, ingest
 
 from .test_routes_python import _reject_constant, _text, expected
 
@@ -250,3 +250,60 @@ def test_humidity_range_violations(spark, folder):
         for x in analytics.humidity_range_violations(spark, folder).collect()
     }
     assert got == exp
+
+
+def _json_type(v) -> str:
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, (int, float)):
+        return "number"
+    return {str: "string", dict: "object", list: "array"}[type(v)]
+
+
+def _comparable(value_type: str, text):
+    """Number formatting is open, so numbers compare by value and nested values by structure."""
+    if value_type == "number":
+        return float(text)
+    if value_type in ("object", "array"):
+        return json.dumps(json.loads(text), sort_keys=True)
+    return text
+
+
+def test_map_decode(spark, folder):
+    exp = Counter()
+    for r in _readings(folder).itertuples():
+        if r.value is None:
+            continue
+        try:
+            o = json.loads(bytes(r.value).decode("utf-8", "replace").replace("msg", "humidity"), parse_constant=_reject_constant)
+        except ValueError:
+            continue
+        if not isinstance(o, dict):
+            continue
+        for name, v in o.items():
+            t = _json_type(v)
+            text = v if t == "string" else json.dumps(v)
+            exp[(r.topic, r.partition, r.offset, name, t, _comparable(t, text))] += 1
+    got = Counter(
+        (x.topic, x.partition, x.offset, x.member, x.value_type, _comparable(x.value_type, x.value_text))
+        for x in decoding.map_decode(spark, folder).collect()
+    )
+    assert got == exp
+
+
+def test_sql_table_append(spark, folder):
+    stored = pd.read_parquet(os.path.join(folder, "reading_rows.parquet"))
+    exp = Counter(
+        tuple(None if pd.isna(v) else v for v in (r.byq, r.address, r.temperature, r.humidity))
+        for r in stored.itertuples()
+    )
+    outcomes = expected(folder)
+    exp.update(
+        v[3] for v in (outcomes[(r.partition, r.offset)] for r in _readings(folder).itertuples()) if v[0] == "ok"
+    )
+    got = Counter(
+        (x.byq, x.address, x.temperature, x.humidity) for x in ingest.sql_table_append(spark, folder).collect()
+    )
+    assert got == exp
