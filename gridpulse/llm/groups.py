@@ -42,26 +42,31 @@ def similar_links(
     distance: Callable[[DataFrame], DataFrame],
     reach: Callable[[Column, Column], Column],
     band: Callable[[Column], Column],
-    plausible: Callable[..., Column] = lambda shared, *sizes: F.lit(True),
+    plausible: Callable[..., Column] = lambda *bounds: F.lit(True),
 ) -> DataFrame:
     """Links (a, b) that connect the same items as all pairs within reach of each other would.
 
-    `lists` (key, node, size) is an index: items within reach share a key at least. `distance` adds a column of that
-    name to pairs (a, b) and must be a metric. `reach(size, size)` is the largest distance at which two items link; it
-    grows with both sizes. `plausible(shared, low_a, high_a, low_b, high_b)` may rule pairs out by the number of keys
-    they share, given bounds of their sizes. `band` cuts an index list into blocks of similar size.
+    `lists` (key, node, size, left) is an index: items within reach share a key at least. `distance` adds a column of
+    that name to pairs (a, b) and must be a metric. `reach(size, size)` is the largest distance at which two items link;
+    it grows with both sizes. `plausible(shared, left, low_a, high_a, low_b, high_b)` may rule pairs out by the number
+    of keys they share and the most that is `left` to both at a shared key, given bounds of their sizes. `band` cuts an
+    index list into blocks of similar size.
 
     Answers of similar items are derived from one another. Each item first joins the leader, the smallest item of a
     block, with which it shares most keys, if that is within reach. Then only leaders of lists are compared. By the
     triangle inequality, the distance of two leaders rules out all pairs of their followers, unless it is just beyond
     reach; only such followers are compared one by one. A group of n copies so costs n comparisons.
     """
+    several = lists.groupBy("key").count().where("count > 1").select("key")
+    lists = stored(lists.join(several, "key", "left_semi"), "lists")
     blocks = lists.withColumn("band", band(F.col("size")))
-    lead = blocks.groupBy("key", "band").agg(F.min(F.struct("node", "size")).alias("lead"), F.count("*").alias("rows"))
-    lead = lead.where("rows > 1").select("key", "band", F.col("lead.node").alias("leader"), F.col("lead.size").alias("n"))
+    lead = blocks.groupBy("key", "band").agg(F.min(F.struct("node", "size", "left")).alias("lead"))
+    lead = lead.select("key", "band", *[F.col(f"lead.{x}").alias(y) for x, y in (("node", "leader"), ("size", "n"), ("left", "rest"))])
     tries = blocks.join(lead, ["key", "band"]).where("node != leader").groupBy("node", "leader")
-    tries = tries.agg(F.count("*").alias("shared"), F.first("size").alias("size"), F.first("n").alias("n"))
-    tries = tries.where(plausible(F.col("shared"), F.col("size"), F.col("size"), F.col("n"), F.col("n")))
+    tries = tries.agg(
+        F.count("*").alias("shared"), F.max(F.least("left", "rest")).alias("left"), F.first("size").alias("size"), F.first("n").alias("n")
+    )
+    tries = tries.where(plausible(*[F.col(c) for c in ("shared", "left", "size", "size", "n", "n")]))
     order = F.struct("shared", F.bitwise_not("leader").alias("first"), "size", "n")
     best = tries.groupBy("node").agg(F.max(order).alias("best"))
     best = best.select(F.col("node").alias("a"), F.bitwise_not("best.first").alias("b"), "best.size", "best.n")
@@ -69,21 +74,21 @@ def similar_links(
     follows = stored(near.select(F.col("a").alias("node"), F.col("b").alias("leader"), "distance"), "follows")
 
     placed = lists.join(follows, "node", "left").select(
-        "key", "node", "size", F.coalesce("leader", "node").alias("leader"), F.coalesce("distance", F.lit(0)).alias("off")
+        "key", "node", "size", "left", F.coalesce("leader", "node").alias("leader"), F.coalesce("distance", F.lit(0)).alias("off")
     )
     entries = placed.groupBy("key", "leader").agg(
-        F.min("size").alias("low"), F.max("size").alias("high"), F.max("off").alias("off")
+        F.min("size").alias("low"), F.max("size").alias("high"), F.max("left").alias("left"), F.max("off").alias("off")
     )
-    several = entries.groupBy("key").count().where("count > 1").select("key")
-    entries = stored(entries.join(several, "key", "left_semi"), "entries")
+    entries = stored(entries, "entries")
     l, r = entries.alias("l"), entries.alias("r")
     pairs = l.join(r, (F.col("l.key") == F.col("r.key")) & (F.col("l.leader") < F.col("r.leader")))
     pairs = pairs.groupBy(F.col("l.leader").alias("a"), F.col("r.leader").alias("b")).agg(
         F.count("*").alias("shared"),
+        F.max(F.least("l.left", "r.left")).alias("left"),
         *[f(f"{side}.{name}").alias(f"{name}_{side}") for side in "lr" for f, name in ((F.min, "low"), (F.max, "high"))],
         (F.max("l.off") + F.max("r.off")).alias("slack"),
     )
-    pairs = pairs.where(plausible(*[F.col(c) for c in ("shared", "low_l", "high_l", "low_r", "high_r")]))
+    pairs = pairs.where(plausible(*[F.col(c) for c in ("shared", "left", "low_l", "high_l", "low_r", "high_r")]))
     pairs = stored(distance(stored(pairs, "pairs")), "distances")
     sizes = lists.groupBy("node").agg(F.first("size").alias("size"))
     size_of = lambda end: sizes.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"))

@@ -10,13 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.llm.groups import components, similar_links
+from gridpulse.llm.rarity import rare_first, sequence_counts
 from gridpulse.llm.storage import small_side, stored
 from gridpulse.llm.words import TextBytes, blocks, mixed, sequences
 
-#: Shingles are counted in so many shared counters, whatever the size of the corpus: 16 MB in each Python worker.
-COUNTERS = 1 << 22
-PARTS = 64
-
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text and the text's index, in the order of the texts.
@@ -47,49 +44,18 @@ def _lists(values: np.ndarray, owner: np.ndarray, count: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends, pa.array(values.view(np.int64)))
 
 
-def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
-    """How many documents hold the shingles that share a counter, over all documents."""
-    size = COUNTERS // PARTS
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.uint32)
-        for block in blocks(batches, "text"):
-            values, _ = _shingles(block["text"], width)
-            total += np.bincount((values % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
-        parts = [part.tobytes() for part in np.split(total, PARTS)]
-        yield pa.RecordBatch.from_pydict({"part": pa.array(range(PARTS), pa.int32()), "counts": parts})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(batch["part"].to_pylist(), batch["counts"]):
-                total.setdefault(part, np.zeros(size, np.uint64))
-                total[part] += np.frombuffer(counts.as_buffer(), np.uint32)
-        counts = [np.minimum(x, 2**32 - 1).astype(np.uint32).tobytes() for x in total.values()]
-        yield pa.RecordBatch.from_pydict({"part": pa.array(list(total), pa.int32()), "counts": pa.array(counts, pa.binary())})
-
-    schema = "part int, counts binary"
-    rows = texts.select("text").mapInArrow(count, schema).repartition(PARTS, "part").mapInArrow(add, schema).collect()
-    total = np.zeros((PARTS, size), np.uint32)
-    for part, counts in rows:
-        total[part] = np.frombuffer(counts, np.uint32)
-    return total.reshape(-1)
-
-
 def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(id, n, s1, s2, prefix): size and signature of each document's shingle set, and the keys it is indexed by.
 
-    The keys are the rarest shingles, so many that two sets with the wanted similarity share one at least. A key holds
-    the shingle's count in its high bits, so keys sort from rare to frequent.
+    The keys are the rarest shingles, so many that two sets with the wanted similarity share one at least.
     """
-    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, width))
+    counts = docs.sparkSession.sparkContext.broadcast(sequence_counts(docs, width))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             rows = len(block)
             values, owner = _shingles(block["text"], width)
-            often = counts.value[(values % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
-            keys = (np.minimum(often, np.uint64(2**20 - 1)) << np.uint64(43)) | (values >> np.uint64(21))
+            keys = rare_first(values, counts.value)
             n = np.bincount(owner, minlength=rows)
             ends = np.cumsum(n)
             signs = []
@@ -142,12 +108,17 @@ def near_duplicates(
     def reach(n: Column, m: Column) -> Column:
         return F.floor((100 - percent) * (n + m) / (100 + percent))
 
-    def plausible(shared: Column, low_a: Column, high_a: Column, low_b: Column, high_b: Column) -> Column:
-        """Of the set whose keys end first, all other shingles may be common, but no more."""
+    def plausible(shared: Column, left: Column, low_a: Column, high_a: Column, low_b: Column, high_b: Column) -> Column:
+        """Whether enough shingles can be common.
+
+        Besides the shared keys, these are at most all those behind the keys of the set whose keys end first; and none
+        comes before the first shared key.
+        """
         most = shared + F.ceil(percent * F.greatest(high_a, high_b) / 100) - 1
-        return (100 + percent) * most >= percent * (low_a + low_b)
+        return (100 + percent) * F.least(most, left) >= percent * (low_a + low_b)
 
-    lists = classes.select("node", F.col("n").alias("size"), F.explode("prefix").alias("key"))
+    lists = classes.select("node", F.col("n").alias("size"), F.posexplode("prefix").alias("pos", "key"))
+    lists = lists.select("key", "node", "size", (F.col("size") - F.col("pos")).alias("left"))
     band = lambda size: F.floor(F.log(size) / F.log(F.lit(100 / percent)))
     links = similar_links(lists, distance, reach, band, plausible)
     groups = components(copies.union(links))

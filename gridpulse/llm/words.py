@@ -12,7 +12,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
 
@@ -86,7 +86,7 @@ class TextBytes:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
         """A polynomial hash of the bytes in each span; `lower` takes A-Z as a-z."""
-        size = 1 << max(21, int(len(self.data)).bit_length())
+        size = 1 << max(20, int(len(self.data)).bit_length())
         total = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(_codes(lower)[self.data] * _powers(BASE, size)[: len(self.data)], out=total[1:])
         back = _powers(pow(BASE, -1, 1 << 64), size)
