@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from gridpulse.llm.bits import BLOCK, pack, unpack
 from gridpulse.llm.files import open_file
 from gridpulse.llm.pieces import KnownPieces, ranges
 from gridpulse.llm.storage import stored
@@ -28,30 +29,6 @@ from gridpulse.llm.words import TextBytes, blocks
 from gridpulse.streaming.runner import run_dir
 
 MARK = 0x746F6B656E62
-BLOCK = 64
-
-
-def pack(ids: np.ndarray, bits: int) -> np.ndarray:
-    """Ids, filled up with zeros to whole blocks, in `bits` bits each."""
-    ids = np.pad(ids.astype(np.uint64), (0, -len(ids) % BLOCK)).reshape(-1, BLOCK)
-    words = np.zeros((len(ids), bits), np.uint64)
-    for k in range(BLOCK):
-        word, shift = divmod(k * bits, 64)
-        words[:, word] |= ids[:, k] << np.uint64(shift)
-        if shift + bits > 64:
-            words[:, word + 1] |= ids[:, k] >> np.uint64(64 - shift)
-    return words.reshape(-1)
-
-
-def unpack(words: np.ndarray, bits: int) -> np.ndarray:
-    words = words.reshape(-1, bits)
-    ids = np.empty((len(words), BLOCK), np.uint64)
-    for k in range(BLOCK):
-        word, shift = divmod(k * bits, 64)
-        ids[:, k] = words[:, word] >> np.uint64(shift)
-        if shift + bits > 64:
-            ids[:, k] |= words[:, word + 1] << np.uint64(64 - shift)
-    return (ids & np.uint64((1 << bits) - 1)).reshape(-1).astype(np.uint32)
 
 
 class TokenFile:
