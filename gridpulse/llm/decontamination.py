@@ -67,9 +67,10 @@ def phrase_matches(index: DataFrame, docs: DataFrame, phrases: DataFrame, lists:
     The posting lists of a phrase's rarest terms, each shifted by the term's offset, are intersected; places in all of
     them are then compared with the text.
     """
-    rarest = _rarest(index, phrase_terms(phrases), lists).select("phrase", "term", "offset", F.least("all", F.lit(lists)).alias("lists"))
+    rarest = _rarest(index, phrase_terms(phrases), lists)
+    rarest = rarest.select("phrase", "term", "offset", F.expr("shiftleft(1, rank - 1)").alias("list"), F.expr(f"shiftleft(1, least(all, {lists})) - 1").alias("every"))
     places = index.join(small_side(rarest), "term").withColumn("start", F.col("pos") - F.col("offset"))
-    places = places.groupBy("row", "phrase", "start", "lists").count().where("count = lists AND start >= 0")
+    places = places.groupBy("row", "phrase", "start", "every").agg(F.bit_or("list").alias("lists")).where("lists = every AND start >= 0")
     texts = phrases.groupBy("phrase").agg(F.first("words").alias("words"))
     places = places.join(texts, "phrase").groupBy("row")
     places = stored(places.agg(F.collect_list(F.struct("phrase", "start", "words")).alias("places")), "places")
