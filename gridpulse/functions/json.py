@@ -25,11 +25,18 @@ def allow_last_duplicate(spark: SparkSession | None = None) -> None:
 def parse_object(payload: Column) -> Column:
     """VARIANT of the payload when it is exactly one JSON object (white space around allowed).
 
-    Truncated text, empty text, arrays, scalars, the text ``null`` and bare
-    ``NaN`` give NULL.
+    Truncated text, empty text, arrays, scalars, the text ``null``, bare
+    ``NaN`` and anything after the object give NULL.
+
+    Spark's parser ignores text after a complete value, so the payload is parsed
+    as a member of another object, where such text is an error. Text that goes on
+    with further members or closes the outer object is an error in an array; only
+    payloads with several closing braces need that second look.
     """
     allow_last_duplicate()
-    return F.when(payload.rlike(r"^\s*\{"), F.try_parse_json(payload))
+    parsed = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"p":'), payload, F.lit("}"))), "$.p", "variant")
+    one_value = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNotNull()
+    return F.when(payload.rlike(r"^\s*\{") & (~payload.rlike(r"\}\s*[,}]") | one_value), parsed)
 
 
 def member(obj: Column, name: str) -> Column:
@@ -85,8 +92,8 @@ def truncated_int(value: Column, kind: Column) -> tuple[Column, Column]:
     """
     text = F.try_variant_get(value, "$", "string")
     as_decimal = (
-        F.when(kind == "number", F.try_variant_get(value, "$", "decimal(38,10)"))
-        .when((kind == "string") & text.rlike(DECIMAL_TEXT), text.try_cast("decimal(38,10)"))
+        F.when(kind == "number", F.try_variant_get(value, "$", "decimal(38,28)"))
+        .when((kind == "string") & text.rlike(DECIMAL_TEXT), text.try_cast("decimal(38,28)"))
     )
     as_int = as_decimal.try_cast("int")
     present = kind.isNotNull() & (kind != "null")
