@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..operators import decode as D
 from ..operators import keyed as K
 from ..operators import timeseries as TS
-from ..sinks.tables import append_rows, balanced, overwrite_partitions, write_batch, write_partitioned
+from ..sinks.tables import append_rows, balanced, overwrite_partitions, staged_once, write_batch, write_partitioned
 from ..sources.files import clean_lines, load_once
 from ..sources.topic import READINGS, read_table, spread, table_path, topic_stream
 from ..streaming.runner import path_exists, run_available, run_dir
@@ -178,12 +178,15 @@ def merge_into_store(spark: SparkSession, store: str, points: DataFrame, staging
 
     The stored rows of the touched partitions are found by a semi-join on the
     partition columns, which dynamic partition pruning turns into a pruned
-    scan. Replaying a batch gives the same store.
+    scan. Replaying a batch gives the same store, also after an interrupted write.
     """
-    incoming = TS.store_partitions(points)
-    touched = incoming.select("measurement", "day").distinct()
-    stored = spark.read.parquet(store).join(touched, on=["measurement", "day"], how="left_semi")
-    merged = TS.store_partitions(TS.merge_points(stored.drop("day"), incoming.drop("day")))
+
+    def merged() -> DataFrame:
+        incoming = TS.store_partitions(points)
+        touched = incoming.select("measurement", "day").distinct()
+        stored = spark.read.parquet(store).join(touched, on=["measurement", "day"], how="left_semi")
+        return TS.store_partitions(TS.merge_points(stored.drop("day"), incoming.drop("day")))
+
     overwrite_partitions(spark, merged, store, ["measurement", "day"], staging)
 
 
@@ -296,12 +299,15 @@ def keyed_upsert_writer(spark: SparkSession, table: str, location: str, quaranti
 
 
 def upsert_buckets(spark: SparkSession, table: str, cands: DataFrame, staging: str) -> None:
-    """Upsert candidates into a keyed table, staging the touched buckets and overwriting only those."""
-    touched = K.with_bucket(cands).select("bucket").distinct()
-    stored = spark.table(table).join(touched, on="bucket", how="left_semi").drop("bucket")
-    merged = K.upsert_merge(stored, cands)
-    write_partitioned(merged, staging, ["bucket"], mode="overwrite")
-    spark.read.parquet(staging).select(*K.DEFAULT_SPEC.columns, "bucket").transform(lambda d: balanced(d, ["bucket"])).write.insertInto(table, overwrite=True)
+    """Upsert candidates into a keyed table, overwriting only the touched buckets; a replay applies the staged rows again."""
+
+    def merged() -> DataFrame:
+        touched = K.with_bucket(cands).select("bucket").distinct()
+        stored = spark.table(table).join(touched, on="bucket", how="left_semi").drop("bucket")
+        return K.upsert_merge(stored, cands)
+
+    rows = staged_once(spark, merged, staging).select(*K.DEFAULT_SPEC.columns, "bucket")
+    balanced(rows, ["bucket"]).write.insertInto(table, overwrite=True)
 
 
 def readings_keyed_upsert(spark: SparkSession, base: str) -> DataFrame:

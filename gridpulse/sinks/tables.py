@@ -6,10 +6,12 @@ output instead of adding it twice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..streaming.runner import path_exists
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``<path>/batch_id=<n>``, replacing an earlier attempt of that batch."""
@@ -36,24 +38,26 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mod
     balanced(df, partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
+def staged_once(spark: SparkSession, build: Callable[[], DataFrame], staging: str) -> DataFrame:
+    """The rows of ``build()``, written to ``staging`` once; a finished copy is read back instead of built again.
+
+    A merge reads the store that it then changes. If the change is interrupted, the store may lack rows, so a replay
+    must not merge again but apply the finished copy. ``staging`` has to belong to one batch of one stream checkpoint.
+    """
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        build().write.mode("overwrite").parquet(staging)
+    return spark.read.parquet(staging)
+
+
 def overwrite_partitions(
-    spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str], staging: str
+    spark: SparkSession, build: Callable[[], DataFrame], path: str, partition_by: Sequence[str], staging: str
 ) -> None:
-    """Replace only the partitions of ``path`` that ``df`` holds rows for.
+    """Replace only the partitions of ``path`` that ``build()`` holds rows for; safe to repeat after an interruption.
 
-    ``df`` usually reads ``path`` itself, so it is first written to
-    ``staging`` (a new folder) and the table is then rewritten from there with
-    dynamic partition overwrite. Other partitions stay untouched. Keep the
-    staging copy until the overwrite has succeeded.
+    The rows are staged first (see ``staged_once``), then written with dynamic partition overwrite.
     """
-    write_partitioned(df, staging, partition_by, mode="overwrite")
-    staged = spark.read.parquet(staging)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    rows = balanced(staged_once(spark, build, staging), partition_by)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 def jdbc_append(

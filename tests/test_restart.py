@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from gridpulse.operators import decode as D
 from gridpulse.plans import ingest
 from gridpulse.sources.topic import READINGS, read_table, topic_stream
+from gridpulse.sinks.tables import write_partitioned
 from gridpulse.streaming.runner import run_available, run_dir
+from gridpulse.streaming.state import merge_state
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +81,41 @@ def test_keyed_insert_replay_is_exact(spark, tables, split_topic):
     clean = _keyed_run(spark, tables, split_topic)
     replayed = _keyed_run(spark, tables, split_topic, fail_after_batch=1)
     assert replayed == clean
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def _damage(rows, path, partition_by):
+    """Leave one row in each of two partitions, as an overwrite that stopped between partitions may."""
+    one = rows.dropDuplicates(partition_by).limit(2).checkpoint()
+    one.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
+def test_state_replay_restores_interrupted_buckets(spark):
+    path = f"{run_dir(spark, 'state')}/state"
+    write = merge_state(spark, path, "k", lambda b: b.groupBy("k").agg(F.count("*").alias("rows")), [F.sum("rows").alias("rows")])
+    batch = spark.range(300).select((F.col("id") % 100).cast("string").alias("k"))
+    write(batch.where("false"), 0)
+    write(batch, 1)
+    write(batch, 2)
+    clean = _rows(spark.read.parquet(path).select("k", "rows"))
+    assert clean == sorted(((str(k), 6) for k in range(100)), key=repr)
+    _damage(spark.read.parquet(path), path, ["bucket"])
+    assert _rows(spark.read.parquet(path).select("k", "rows")) != clean
+    write(batch, 2)
+    assert _rows(spark.read.parquet(path).select("k", "rows")) == clean
+
+
+def test_point_replay_restores_interrupted_days(spark, tables, split_topic):
+    run = run_dir(spark, "points")
+    stored = read_table(spark, tables, "series_points").select(*ingest.TS.STORE_COLUMNS)
+    write_partitioned(ingest.TS.store_partitions(stored), f"{run}/store", ["measurement", "day"])
+    write = ingest.point_writer(spark, f"{run}/store", f"{run}/quarantine")
+    batch = spark.read.parquet(split_topic)
+    write(batch, 0)
+    clean = _rows(spark.read.parquet(f"{run}/store"))
+    _damage(ingest.TS.store_partitions(ingest.accepted_flat_points(D.prepare_readings(batch))), f"{run}/store", ["measurement", "day"])
+    write(batch, 0)
+    assert _rows(spark.read.parquet(f"{run}/store")) == clean
