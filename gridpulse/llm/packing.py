@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridpulse.llm.storage import stored
+from gridpulse.llm.token_counts import given_vocabulary, token_counts
 
 #: Documents that one task numbers at a time.
 CHUNK_ROWS = 100_000
@@ -88,6 +89,12 @@ def packed_batches(
     return placed.select(F.col("id").alias(id), "n_tokens", "padded", batch.alias("batch"), (F.col("number") % F.col("rows")).alias("place"))
 
 
+def token_batches(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """`packed_batches` of documents (doc_id, text) by the exact number of tokens in each text."""
+    counted = token_counts(docs.select("doc_id", "text"), vocabulary or given_vocabulary())
+    return packed_batches(counted, length=F.col("n_tokens"))
+
+
 def training_batches(spark: SparkSession, base: str) -> DataFrame:
     """The batch, place and padded length of every document."""
-    return packed_batches(spark.read.parquet(f"{base}/documents.parquet"))
+    return token_batches(spark.read.parquet(f"{base}/documents.parquet"))

@@ -121,9 +121,13 @@ def token_counts(docs: DataFrame, vocabulary: str, text: str = "text", into: str
     return docs.mapInArrow(count, f"{fields}, `{into}` long")
 
 
+def given_vocabulary() -> str:
+    """The byte-level vocabulary in the folder TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def document_token_counts(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    counted = token_counts(spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text"), vocabulary)
+    counted = token_counts(spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text"), vocabulary or given_vocabulary())
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import defaultdict
 from itertools import combinations
 
-from gridpulse.llm.packing import optimal_lengths, packed_batches
+from tokenizers import Tokenizer
+
+import corpus_pipeline
+from gridpulse.llm.packing import optimal_lengths, packed_batches, training_batches
 from tests.llm.samples import documents, frame
 
 
@@ -40,5 +44,15 @@ def test_every_document_has_a_place_within_the_budget(spark):
         assert len(batch) == 1 or len(batch) * batch[0].padded <= 400
 
 
+def test_batches_are_filled_by_tokens(spark, tmp_path):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = documents(seed=9)
+    want = {doc_id: len(library.encode(text or "", add_special_tokens=False).ids) for doc_id, text in rows}
+    docs = frame(spark, rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for found in (training_batches(spark, str(tmp_path)), corpus_pipeline.pack(spark, docs, str(tmp_path))):
+        assert {r.doc_id: r.n_tokens for r in found.collect()} == want
+
+
 def test_empty_table(spark):
     assert packed_batches(frame(spark, [(1, "a")]).where("false")).count() == 0
