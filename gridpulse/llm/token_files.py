@@ -8,6 +8,7 @@ and where the last ends, and four numbers: a format mark, the bits, the tokens a
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 import zlib
@@ -55,9 +56,19 @@ class TokenFile:
         return self.read(int(self.bounds[place]), int(self.bounds[place + 1]))
 
 
+def word_vocabulary(path: str) -> str:
+    """The content of a file of the tokenizers library that encodes words one by one, since white space parts tokens."""
+    with open(path, encoding="utf-8") as file:
+        content = file.read()
+    split = (json.loads(content).get("pre_tokenizer") or {}).get("pretokenizers", [{}])[0]
+    if split.get("behavior") != "Removed" or not split.get("invert"):
+        raise ValueError(f"{path}: its pre-tokenizer does not drop white space")
+    return content
+
+
 @cache
-def _known(vocabulary: str) -> KnownPieces:
-    """White space never joins two tokens in these vocabularies, so words can be encoded one by one."""
+def known_words(vocabulary: str) -> KnownPieces:
+    """The ids of words that this process has met, by the content of a vocabulary file."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     encoder = Tokenizer.from_str(vocabulary)
 
@@ -69,6 +80,19 @@ def _known(vocabulary: str) -> KnownPieces:
     return KnownPieces(encode)
 
 
+def encoded(texts: pa.Array, known: KnownPieces, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts one after the other, each closed by `end`, and how many each text has."""
+    whole = TextBytes(texts)
+    starts, ends = whole.words()
+    begin, size = known.look_up(whole, starts, ends)
+    count = np.bincount(whole.owner(starts), size, len(texts)).astype(np.int64) + 1
+    tokens = np.full(int(count.sum()), end, np.uint32)
+    inside = np.ones(len(tokens), bool)
+    inside[np.cumsum(count) - 1] = False
+    tokens[inside] = known.ids[ranges(begin, size)]
+    return tokens, count
+
+
 def write_tokens(docs: DataFrame, vocabulary: str, folder: str, end: int, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode every whole text and write token files below `folder`; returns (path, part, tokens), one row a file.
 
@@ -76,26 +100,17 @@ def write_tokens(docs: DataFrame, vocabulary: str, folder: str, end: int, id: st
     the id `end`. Files follow one another in ascending order of `id`, null first, then of text; a null text is empty.
     Only listed files count: a task that runs again writes a new file and lists that one.
     """
-    with open(vocabulary, encoding="utf-8") as file:
-        content = file.read()
+    content = word_vocabulary(vocabulary)
     bits = max(1, (Tokenizer.from_str(content).get_vocab_size() - 1).bit_length(), end.bit_length())
     sent = docs.sparkSession.sparkContext.broadcast(content)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _known(sent.value)
+        known = known_words(sent.value)
         path = f"{folder}/{uuid.uuid4().hex}.tokens"
         rest, sizes, ids, named = np.zeros(0, np.uint32), [np.zeros(1, np.int64)], [], []
         with open_file(path, "w") as file:
             for block in blocks(batches, "text"):
-                whole = TextBytes(block["text"])
-                starts, ends = whole.words()
-                begin, size = known.look_up(whole, starts, ends)
-                owner = whole.owner(starts)
-                count = np.bincount(owner, size, len(block)).astype(np.int64) + 1
-                tokens = np.full(int(count.sum()), end, np.uint32)
-                inside = np.ones(len(tokens), bool)
-                inside[np.cumsum(count) - 1] = False
-                tokens[inside] = known.ids[ranges(begin, size)]
+                tokens, count = encoded(block["text"], known, end)
                 rest = np.concatenate([rest, tokens])
                 full = len(rest) // BLOCK * BLOCK
                 file.write(pack(rest[:full], bits).tobytes())
