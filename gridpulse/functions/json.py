@@ -79,9 +79,12 @@ def lenient_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
-def number_double(value: Column, kind: Column) -> Column:
-    """A JSON number as DOUBLE; anything else NULL."""
-    return F.when(kind == "number", F.try_variant_get(value, "$", "double"))
+def lenient_double(value: Column, kind: Column) -> Column:
+    """A JSON number, or a decimal number written as text, as DOUBLE; anything else NULL."""
+    text = F.try_variant_get(value, "$", "string")
+    return F.when(kind == "number", F.try_variant_get(value, "$", "double")).when(
+        (kind == "string") & text.rlike(DECIMAL_TEXT), text.try_cast("double")
+    )
 
 
 def truncated_int(value: Column, kind: Column) -> tuple[Column, Column]:

@@ -29,6 +29,8 @@ SINKS = ("sql", "points", "keyed")
 OFFSET_CHUNK = 100_000
 # Batches per chunk of a partition's offset log when walking it in order.
 BATCH_CHUNK = 10_000
+# A heartbeat's status holds for 15 minutes at most, as a session does.
+STATUS_HOLDS_US = 15 * 60 * 1_000_000
 
 
 def messages(spark: SparkSession, base: str) -> DataFrame:
@@ -408,6 +410,32 @@ def status_transition_log(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def status_spans(beats: DataFrame) -> DataFrame:
+    """(byq, status, start, stop): how long each heartbeat's status holds, in microseconds since the epoch.
+
+    It holds until the device's next heartbeat, but no longer than the session timeout.
+    """
+    order = ["timestamp", "partition", "offset"]
+    walked = with_previous(beats.withColumn("_day", utc_day(F.col("timestamp"))), ["byq"], order, "_day", ["status", "timestamp"])
+    start = F.unix_micros("prev_timestamp")
+    ended = walked.where("prev_timestamp IS NOT NULL").select(
+        "byq", F.col("prev_status").alias("status"), start.alias("start"), F.least(F.unix_micros("timestamp"), start + STATUS_HOLDS_US).alias("stop")
+    )
+    last = beats.groupBy("byq").agg(F.max_by(F.struct("status", "timestamp"), F.struct(*order)).alias("_last"))
+    at = F.unix_micros("_last.timestamp")
+    return ended.unionByName(last.select("byq", F.col("_last.status").alias("status"), at.alias("start"), (at + STATUS_HOLDS_US).alias("stop")))
+
+
+def device_status_time(spark: SparkSession, base: str) -> DataFrame:
+    """Seconds that each device spent in each heartbeat status per UTC day."""
+    day_us = 86_400_000_000
+    first, last = F.floor(F.col("start") / day_us), F.floor((F.col("stop") - 1) / day_us)
+    days = status_spans(heartbeat_objects(spark, base)).where("stop > start").withColumn("_n", F.explode(F.sequence(first, last)))
+    held = F.least("stop", (F.col("_n") + 1) * day_us) - F.greatest("start", F.col("_n") * day_us)
+    per = days.groupBy("byq", F.date_from_unix_date(F.col("_n").cast("int")).alias("day"), "status").agg(F.sum(held).alias("_held"))
+    return per.select("byq", "day", "status", (F.col("_held") / 1_000_000).alias("seconds"))
+
+
 # ---------------------------------------------------------------- stores
 
 

@@ -8,7 +8,7 @@ result is per distinct record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import json as J
@@ -222,23 +222,40 @@ def payload_size_profile(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def firmware_payload_mix(spark: SparkSession, base: str) -> DataFrame:
-    """Per UTC day, distinct readings records by how the raw payload names humidity."""
-    from ..functions.time import utc_day
-
-    r = distinct_records(readings(spark, base))
-    obj = J.parse_object(utf8_text(F.col("value")))
+def humidity_style(payload: Column) -> Column:
+    """How a raw payload names humidity: 'msg', 'humidity', 'both' or 'neither'; 'unparsed' if it is no object."""
+    obj = J.parse_object(payload)
     names = F.map_keys(J.members(obj))
     has_msg = F.array_contains(names, "msg")
     has_hum = F.array_contains(names, "humidity")
-    style = (
+    return (
         F.when(obj.isNull(), "unparsed")
         .when(has_msg & has_hum, "both")
         .when(has_msg, "msg")
         .when(has_hum, "humidity")
         .otherwise("neither")
     )
-    rows = r.select(utc_day(F.col("timestamp")).alias("day"), style.alias("style"))
+
+
+def reject_reason_by_firmware(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct readings records per route, payload style and outcome, with each outcome's share of its style.
+
+    Counted once per style and combination of outcomes, so the three routes cost no more rows than one.
+    """
+    outcomes = [f"{route}_outcome" for route in D.ROUTE_REASONS]
+    routed = D.route_outcomes(D.prepare_readings(distinct_records(readings(spark, base))))
+    counted = routed.select(humidity_style(F.col("raw")).alias("style"), *outcomes).groupBy("style", *outcomes).agg(F.count(F.lit(1)).alias("n"))
+    routes = F.array(*[F.struct(F.lit(r).alias("route"), F.col(f"{r}_outcome").alias("outcome")) for r in D.ROUTE_REASONS])
+    per = counted.select("style", "n", F.inline(routes)).groupBy("route", "style", "outcome").agg(F.sum("n").alias("records"))
+    return with_share(per, ["route", "style"]).select("route", "style", "outcome", "records", "share")
+
+
+def firmware_payload_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day, distinct readings records by how the raw payload names humidity."""
+    from ..functions.time import utc_day
+
+    r = distinct_records(readings(spark, base))
+    rows = r.select(utc_day(F.col("timestamp")).alias("day"), humidity_style(utf8_text(F.col("value"))).alias("style"))
     per = rows.groupBy("day", "style").agg(F.count(F.lit(1)).alias("records"))
     return with_share(per, ["day"]).select("day", "style", "records", "share")
 

@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from ..operators import decode as D
 from ..operators import keyed as K
 from ..operators import timeseries as TS
-from ..sinks.tables import append_rows, balanced, overwrite_partitions, staged_once, write_batch, write_partitioned
+from ..sinks.tables import append_rows, balanced, staged_once, write_batch, write_partitioned
+from ..sinks.merged import MergedTable
 from ..sources.files import clean_lines, load_once
 from ..sources.topic import READINGS, read_table, spread, table_path, topic_stream
 from ..streaming.runner import path_exists, run_available, run_dir
+from .continuous import point_store
 from .decoding import distinct_records, prepared_readings, readings
 
 ENV = list(D.ENVELOPE)
@@ -159,46 +161,29 @@ def series_store_after(spark: SparkSession, base: str) -> DataFrame:
     return TS.merge_points(stored, accepted_flat_points(prepared_readings(spark, base)))
 
 
-def point_writer(spark: SparkSession, store: str, quarantine: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer of the point route: merge into the store's touched (measurement, day) partitions."""
+def point_writer(store: MergedTable, quarantine: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer of the point route: accepted points as a change of the store, rejects to ``quarantine``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prepared = D.prepare_readings(spread(batch))
-        routed = D.point_values(prepared).persist()
-        points = TS.flatten_points(TS.build_points(D.accepted(routed)))
-        merge_into_store(spark, store, points, f"{store}_staging/batch_id={batch_id}")
-        write_batch(_quarantine_rows(routed, "points"), quarantine, batch_id)
-        routed.unpersist()
+        routed = D.point_values(D.prepare_readings(spread(batch))).select(*ENV, "timestamp", "tags", "fields", "reject_reason", "raw").persist()
+        try:
+            accepted = routed.where("reject_reason IS NULL")
+            points = TS.flatten_points(TS.build_points(accepted)).withColumn("position", F.struct("partition", "offset"))
+            store.write(points, f"batch-{batch_id:012d}")
+            write_batch(_quarantine_rows(routed, "points"), quarantine, batch_id)
+        finally:
+            routed.unpersist()
 
     return write
 
 
-def merge_into_store(spark: SparkSession, store: str, points: DataFrame, staging: str) -> None:
-    """Merge flat points into a store partitioned by measurement and day, rewriting touched partitions only.
-
-    The stored rows of the touched partitions are found by a semi-join on the
-    partition columns, which dynamic partition pruning turns into a pruned
-    scan. Replaying a batch gives the same store, also after an interrupted write.
-    """
-
-    def merged() -> DataFrame:
-        incoming = TS.store_partitions(points)
-        touched = incoming.select("measurement", "day").distinct()
-        stored = spark.read.parquet(store).join(touched, on=["measurement", "day"], how="left_semi")
-        return TS.store_partitions(TS.merge_points(stored.drop("day"), incoming.drop("day")))
-
-    overwrite_partitions(spark, merged, store, ["measurement", "day"], staging)
-
-
 def readings_to_time_series(spark: SparkSession, base: str) -> DataFrame:
     """Stream readings into the time-series store; return the store afterwards."""
     run = run_dir(spark, "series_store")
-    store = f"{run}/store"
-    write_partitioned(
-        TS.store_partitions(read_table(spark, base, "series_points").select(*TS.STORE_COLUMNS)), store, ["measurement", "day"]
-    )
-    run_available(readings_stream(spark, base), f"{run}/_checkpoint", sink=point_writer(spark, store, f"{run}/quarantine"))
-    return spark.read.parquet(store).select(*TS.STORE_COLUMNS)
+    store = point_store(f"{run}/store")
+    store.write(read_table(spark, base, "series_points"), "before")
+    run_available(readings_stream(spark, base), f"{run}/_checkpoint", sink=point_writer(store, f"{run}/quarantine"))
+    return store.read(spark).select(*TS.STORE_COLUMNS)
 
 
 def line_protocol_export(spark: SparkSession, base: str) -> DataFrame:

@@ -71,12 +71,6 @@ def subscribe(df: DataFrame, topics: Iterable[str]) -> DataFrame:
     return df.where(F.col("topic").isin(topics)).select(*ENVELOPE_COLUMNS)
 
 
-def read_topic(spark: SparkSession, path: str, topics: Iterable[str] | None = None) -> DataFrame:
-    """Batch read of a topic snapshot in Parquet, optionally filtered to ``topics``."""
-    df = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
-    return subscribe(df, topics) if topics is not None else df
-
-
 def stream_path(path: str) -> str:
     """A glob matching ``path`` itself, so a file stream accepts a single file as well as a folder."""
     path = path.rstrip("/")

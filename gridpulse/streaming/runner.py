@@ -48,6 +48,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right below ``path``, in order; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hadoop_path)
+    return sorted(f.getPath().getName() for f in files if f.isDirectory())
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of a job."""
     return f"{work_root(spark)}/gridpulse/{name}-{uuid.uuid4().hex[:12]}"
@@ -86,6 +95,18 @@ def run_available(
     return query
 
 
+def start_every(
+    stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None], interval: str = "5 seconds"
+) -> StreamingQuery:
+    """Start a batch every ``interval`` until the returned query is stopped.
+
+    ``checkpoint`` is a folder that the caller chooses. A later start with the same folder goes on after the last
+    committed batch and repeats one that was cut short.
+    """
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
+    return writer.trigger(processingTime=interval).start()
+
+
 def final_watermark(query: StreamingQuery) -> str | None:
     """The event-time watermark the finished query reached (ISO text), or None without one."""
     progress = query.lastProgress or {}
