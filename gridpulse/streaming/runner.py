@@ -107,12 +107,6 @@ def start_every(
     return writer.trigger(processingTime=interval).start()
 
 
-def final_watermark(query: StreamingQuery) -> str | None:
-    """The event-time watermark the finished query reached (ISO text), or None without one."""
-    progress = query.lastProgress or {}
-    return (progress.get("eventTime") or {}).get("watermark")
-
-
 def stream_to_parquet(spark: SparkSession, stream: DataFrame, name: str, output_mode: str = "append") -> DataFrame:
     """Write a stream to a new Parquet folder to completion and read the result back as a batch."""
     base = run_dir(spark, name)
