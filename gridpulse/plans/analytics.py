@@ -195,13 +195,13 @@ EWMA_SCHEMA = StructType(
         StructField("partition", IntegerType()),
         StructField("offset", LongType()),
         StructField("byq", StringType()),
-        StructField("timestamp", TimestampType()),
+        StructField("timestamp", LongType()),
         StructField("temperature", DoubleType()),
         StructField("ewma", DoubleType()),
     ]
 )
 CARRY_SCHEMA = StructType(
-    [StructField("byq", StringType()), StructField("_chunk", TimestampType()), StructField("carry", DoubleType())]
+    [StructField("byq", StringType()), StructField("_chunk", LongType()), StructField("carry", DoubleType())]
 )
 
 
@@ -286,7 +286,9 @@ def ewma(keyed: DataFrame, alpha: float = EWMA_ALPHA) -> DataFrame:
     spread over tasks by (device, chunk) and sorted, are then smoothed in
     Arrow batches with pandas. No task holds more than its share of chunks.
     """
-    rows = materialize(_chunk(keyed.select(*ENV, "timestamp", "byq", "temperature")))
+    # Times travel as microseconds: pandas would take them for local time, which repeats an hour when clocks go back.
+    chunked = _chunk(keyed.select(*ENV, "timestamp", "byq", "temperature"))
+    rows = materialize(chunked.withColumns({c: F.unix_micros(c) for c in ("timestamp", "_chunk")}))
     w = Window.partitionBy("byq", "_chunk").orderBy(*ORDER)
     w_all = Window.partitionBy("byq", "_chunk")
     ranked = rows.withColumn("_i", F.row_number().over(w)).withColumn("_n", F.count(F.lit(1)).over(w_all))
@@ -301,7 +303,8 @@ def ewma(keyed: DataFrame, alpha: float = EWMA_ALPHA) -> DataFrame:
     carries = ordered.mapInPandas(_chunk_carries(alpha), CARRY_SCHEMA)
     with_carry = rows.join(carries, on=["byq", "_chunk"])
     sorted_rows = with_carry.repartition("byq", "_chunk").sortWithinPartitions("byq", "_chunk", *ORDER)
-    return sorted_rows.mapInPandas(_smooth_chunks(alpha), EWMA_SCHEMA)
+    smoothed = sorted_rows.mapInPandas(_smooth_chunks(alpha), EWMA_SCHEMA)
+    return smoothed.withColumn("timestamp", F.timestamp_micros("timestamp"))
 
 
 def temperature_ewma(spark: SparkSession, base: str) -> DataFrame:

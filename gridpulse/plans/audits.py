@@ -311,10 +311,9 @@ def uncommitted_batches(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def fanout_restart_replay(spark: SparkSession, base: str) -> DataFrame:
+def replay_plan(plan: DataFrame, committed: DataFrame) -> DataFrame:
     """Per stream, sink and partition: last committed batch, batches to replay, their offset range, resume point."""
-    plan = planned_batches(spark, base)
-    last = commits(spark, base).groupBy("stream_name", "sink").agg(F.max("batch_id").alias("last_committed"))
+    last = committed.groupBy("stream_name", "sink").agg(F.max("batch_id").alias("last_committed"))
     keys = ["stream_name", "sink", "topic", "partition"]
     joined = plan.join(last, on="stream_name")
     pending = F.col("batch_id") > F.col("last_committed")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from gridpulse.plans import ingest, streams
+from gridpulse.plans import audits, ingest, repair, streams
+from gridpulse.plans.analytics import ewma
 from gridpulse.plans.continuous import ReadingsIngest
 from gridpulse.sources.topic import READINGS, read_table, topic_stream
 from gridpulse.streaming.runner import run_dir
@@ -56,3 +57,38 @@ def test_stop_failure_and_restart_lose_and_repeat_nothing(spark, tables):
     assert rows(sql) == rows(ingest.sql_accepted_rows(spark, tables))
     rejects = spark.read.parquet(f"{folder}/ingest/rejects")
     assert rejects.where("raw IS NULL AND reject_reason != 'null_payload'").count() == 0
+
+
+def test_replay_reaches_only_sinks_that_lack_a_batch(spark, tables):
+    """The SQL table lacks nothing, the points the last batch, the keyed table two; a second replay finds nothing due."""
+    folder = run_dir(spark, "replay")
+    plan = [("s", n, READINGS, p, 40 * n, 40 * n + 40) for n in range(4) for p in (0, 1)]
+    plan = spark.createDataFrame(plan, "stream_name STRING, batch_id BIGINT, topic STRING, partition INT, start_offset BIGINT, end_offset BIGINT")
+    marks = [("s", sink, n) for sink, last in (("sql", 3), ("points", 2), ("keyed", 1)) for n in range(last + 1)]
+    marks = spark.createDataFrame(marks, "stream_name STRING, sink STRING, batch_id BIGINT")
+    records = read_table(spark, tables, "messages").where(F.col("topic") == READINGS)
+    states = []
+    for pending in ({"sql": 0, "points": 1, "keyed": 2}, {"sql": 0, "points": 0, "keyed": 0}):
+        due = repair.replay_uncommitted(plan, marks, records, folder).collect()
+        assert {(r.sink, r.pending_batches) for r in due} == set(pending.items())
+        stores = ReadingsIngest(spark, f"{folder}/s")
+        states.append([rows(stores.points.read(spark)), rows(stores.keyed.read(spark).drop("bucket", "span"))])
+    assert states[0] == states[1]
+    late = lambda first: records.where(F.col("partition").isin(0, 1) & F.col("offset").between(first, 159))
+    candidates = ingest.K.candidates(ingest.D.prepare_readings(audits.distinct_records(late(80))))
+    assert states[0][1] == rows(candidates.select("rq", *ingest.K.VALUE_COLUMNS))
+    points = ingest.accepted_flat_points(ingest.D.prepare_readings(late(120)))
+    assert {r[3] for r in states[0][0]} == {r.time for r in points.select("time").collect()}
+    assert spark.read.schema("topic STRING").parquet(f"{folder}/s/sql_replayed/*").count() == 0
+
+
+def test_smoothing_keeps_times_apart_when_clocks_go_back(spark):
+    """Half past two comes twice on that night in Berlin."""
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        at = [1761438600 + 3600 * n for n in range(3)]
+        frame = spark.createDataFrame([("t", 0, n, s, "a", 10.0 * n) for n, s in enumerate(at)], "topic STRING, partition INT, offset BIGINT, s BIGINT, byq STRING, temperature DOUBLE")
+        found = ewma(frame.withColumn("timestamp", F.timestamp_seconds("s"))).orderBy("offset").select(F.unix_seconds("timestamp"), "ewma").collect()
+        assert [(s, round(y, 6)) for s, y in found] == list(zip(at, (0.0, 2.0, 5.6)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
