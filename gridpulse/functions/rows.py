@@ -12,12 +12,10 @@ def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
     A plain ``where`` on a derived column is pushed below the projection that
     derives it, and the whole expression is copied into the filter: for a
     decode reason that means parsing each payload again inside the scan
-    filter. Here each row becomes a zero- or one-element array that is
-    inlined, so the condition is evaluated above the projection on values
-    already computed, and the optimizer cannot move it. The work stays in one
-    code-generated stage, without a shuffle.
+    filter. Here a row is kept by exploding an array of one element, and
+    dropped by exploding none, so the condition is evaluated above the
+    projection on values already computed, and only columns that are read
+    later pass through. There is no shuffle.
     """
     flag = "__keep"
-    packed = F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns], condition.alias(flag)))
-    kept = F.filter(packed, lambda s: F.coalesce(s[flag], F.lit(False)))
-    return df.select(F.inline(kept)).drop(flag)
+    return df.select("*", F.explode(F.when(condition, F.array(F.lit(1)))).alias(flag)).drop(flag)

@@ -312,6 +312,30 @@ def temperature_ewma(spark: SparkSession, base: str) -> DataFrame:
     return ewma(distinct_keyed(spark, base))
 
 
+def regular_series(keyed: DataFrame, step_s: int = 900, longest_gap_s: int = 1800) -> DataFrame:
+    """Each device's temperature and humidity at every full step of time, on straight lines between its readings.
+
+    Steps inside gaps of more than ``longest_gap_s`` stay empty, as do those before the first and after the last
+    reading. Of readings with the same time the last by position counts.
+    """
+    values = ["timestamp", "temperature", "humidity"]
+    best = keyed.groupBy("byq", "timestamp").agg(F.max_by(F.struct("temperature", "humidity"), F.struct("partition", "offset")).alias("v"))
+    walked = with_previous(_chunk(best.select("byq", "timestamp", "v.*")), ["byq"], ["timestamp"], "_chunk", values)
+    step, at, before = step_s * 1_000_000, F.unix_micros("timestamp"), F.unix_micros("prev_timestamp")
+    near = F.coalesce(at - before <= longest_gap_s * 1_000_000, F.lit(False))
+    last = F.floor(at / step)
+    first = F.when(near, F.floor(before / step) + 1).otherwise(F.ceil(at / step))
+    grid = walked.withColumn("_g", F.explode(F.when(first <= last, F.sequence(first, last)))).withColumn("_g", F.col("_g") * step)
+    part = (F.col("_g") - before) / (at - before)
+    line = lambda c: F.when(F.col("_g") == at, F.col(c)).otherwise(F.col(f"prev_{c}") + (F.col(c) - F.col(f"prev_{c}")) * part).alias(c)
+    return grid.select("byq", F.timestamp_micros("_g").alias("time"), line("temperature"), line("humidity"))
+
+
+def regular_interval_series(spark: SparkSession, base: str) -> DataFrame:
+    """Keyed-route readings brought onto a common quarter-hour grid."""
+    return regular_series(distinct_keyed(spark, base))
+
+
 def anomaly_scores(keyed: DataFrame) -> DataFrame:
     """Robust score of each reading against its device's readings in the same UTC hour of day.
 

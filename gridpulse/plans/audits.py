@@ -29,6 +29,8 @@ SINKS = ("sql", "points", "keyed")
 OFFSET_CHUNK = 100_000
 # Batches per chunk of a partition's offset log when walking it in order.
 BATCH_CHUNK = 10_000
+# Offsets per chunk when records look for the batches that cover them.
+RANGE_CHUNK = 10_000
 # A heartbeat's status holds for 15 minutes at most, as a session does.
 STATUS_HOLDS_US = 15 * 60 * 1_000_000
 
@@ -220,11 +222,13 @@ def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
     plan = planned_batches(spark, base).groupBy("stream_name", "topic", "partition").agg(
         F.max("end_offset").alias("planned_end")
     )
-    offsets = messages(spark, base).select("topic", "partition", "offset").distinct()
+    offsets = messages(spark, base).select("topic", "partition", "offset")
     log_end = offsets.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("log_end"))
     behind = (
         offsets.join(plan, on=["topic", "partition"])
         .where(F.col("offset") >= F.col("planned_end"))
+        .select("stream_name", "topic", "partition", "offset")
+        .distinct()
         .groupBy("stream_name", "topic", "partition")
         .agg(F.count(F.lit(1)).alias("lag_records"))
     )
@@ -326,6 +330,50 @@ def replay_plan(plan: DataFrame, committed: DataFrame) -> DataFrame:
     )
 
 
+def delivery_times(records: DataFrame, plan: DataFrame, marks: DataFrame) -> DataFrame:
+    """(stream_name, sink, partition, offset, timestamp, delivered_at) for every record that a stream's sink should get.
+
+    A record is delivered when the first batch that covers it is committed; null if none is. Ranges are cut at every
+    ``RANGE_CHUNK`` offsets, so records find them by an equi-join.
+    """
+    first = marks.groupBy("stream_name", "sink", "batch_id").agg(F.min("committed_at").alias("committed_at"))
+    chunk = lambda c: F.floor(c / F.lit(RANGE_CHUNK))
+    ranges = plan.where("end_offset > start_offset").join(first, ["stream_name", "batch_id"]).select(
+        "stream_name", "sink", "topic", "partition", "start_offset", "end_offset", "committed_at",
+        F.explode(F.sequence(chunk(F.col("start_offset")), chunk(F.col("end_offset") - 1))).alias("_chunk"),
+    )
+    sinks = marks.select("stream_name", "sink").distinct().join(plan.select("stream_name", "topic", "partition").distinct(), "stream_name")
+    due = records.join(sinks, ["topic", "partition"]).withColumn("_chunk", chunk(F.col("offset")))
+    keys = ["stream_name", "sink", "topic", "partition", "_chunk"]
+    covers = (F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset"))
+    found = due.join(ranges, keys).where(covers).groupBy(*keys, "offset").agg(F.min("committed_at").alias("delivered_at"))
+    return due.join(found, [*keys, "offset"], "left").drop("_chunk", "topic")
+
+
+def delivery_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Per stream, sink and day: readings, those delivered, and mean, 95th percentile and largest latency in seconds.
+
+    The percentile is exact: latencies are counted and walked in order, an hour of latency at a time.
+    """
+    records = distinct_records(readings(spark, base).select(*ENV, "timestamp"))
+    marks = read_table(spark, base, "sink_commits").select("stream_name", "sink", "batch_id", "committed_at").distinct()
+    times = delivery_times(records, planned_batches(spark, base).where(F.col("topic") == READINGS), marks)
+    group = ["stream_name", "sink", "day"]
+    late = F.unix_micros("delivered_at") - F.unix_micros("timestamp")
+    counted = times.select("stream_name", "sink", utc_day(F.col("timestamp")).alias("day"), late.alias("us")).groupBy(*group, "us").agg(F.count(F.lit(1)).alias("n"))
+    total = counted.groupBy(*group).agg(
+        F.sum("n").alias("records"),
+        F.coalesce(F.sum(F.when(F.col("us").isNotNull(), F.col("n"))), F.lit(0)).alias("delivered"),
+        (F.sum(F.col("us").cast("decimal(38,0)") * F.col("n")) / 1_000_000).cast("double").alias("_sum"),
+        (F.max("us") / 1_000_000).alias("max_s"),
+    )
+    hours = counted.where("us IS NOT NULL").withColumn("_hour", F.floor(F.col("us") / 3_600_000_000))
+    walked = with_running(hours, group, ["us"], "_hour", F.col("n"), "_upto").join(total, group)
+    p95 = walked.where(F.col("_upto") * 100 >= F.col("delivered") * 95).groupBy(*group).agg((F.min("us") / 1_000_000).alias("p95_s"))
+    mean = F.when(F.col("delivered") > 0, F.col("_sum") / F.col("delivered")).alias("mean_s")
+    return total.join(p95, group, "left").select(*group, "records", "delivered", mean, "p95_s", "max_s")
+
+
 # ---------------------------------------------------------------- heartbeats
 
 

@@ -149,9 +149,10 @@ def reject_reason_summary(spark: SparkSession, base: str) -> DataFrame:
     """Records per route, UTC day and outcome, with each outcome's share of the route and day."""
     from ..functions.time import utc_day
 
-    long = _long_outcomes(_outcomes(spark, base), "timestamp").withColumn("day", utc_day(F.col("timestamp")))
-    per_position = long.groupBy("route", "day", "outcome", "partition", "offset").agg(F.count(F.lit(1)).alias("_n"))
-    per = per_position.groupBy("route", "day", "outcome").agg(
+    outcomes = _outcomes(spark, base).withColumn("day", utc_day(F.col("timestamp")))
+    position = [*ENV, "day", *[f"{route}_outcome" for route in D.ROUTE_REASONS]]
+    per_position = outcomes.groupBy(*position).agg(F.count(F.lit(1)).alias("_n"))
+    per = _long_outcomes(per_position, "day", "_n").groupBy("route", "day", "outcome").agg(
         F.sum("_n").alias("records"), F.count(F.lit(1)).alias("distinct_records")
     )
     return with_share(per, ["route", "day"]).select("route", "day", "outcome", "records", "distinct_records", "share")

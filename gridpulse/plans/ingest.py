@@ -61,9 +61,11 @@ def sql_writer(table: str, quarantine: str) -> Callable[[DataFrame, int], None]:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         routed = sql_rows(D.prepare_readings(spread(batch))).persist()
-        write_batch(D.accepted(routed).select(*ENV, *SQL_COLUMNS), table, batch_id)
-        write_batch(_quarantine_rows(routed, "sql"), quarantine, batch_id)
-        routed.unpersist()
+        try:
+            write_batch(D.accepted(routed).select(*ENV, *SQL_COLUMNS), table, batch_id)
+            write_batch(_quarantine_rows(routed, "sql"), quarantine, batch_id)
+        finally:
+            routed.unpersist()
 
     return write
 
@@ -108,9 +110,11 @@ def file_backfill_to_sql(spark: SparkSession, base: str) -> DataFrame:
     lines = load_once(clean_lines(read_table(spark, base, "file_lines")))
     prepared = D.prepare_readings(lines.withColumnRenamed("file", "path"), payload_col="text")
     routed = D.sql_values(prepared).select("path", "line", *SQL_COLUMNS, "reject_reason").persist()
-    D.accepted(routed).select("path", "line", *SQL_COLUMNS).write.parquet(f"{run}/table")
-    routed.where(F.col("reject_reason").isNotNull()).select("path", "line", "reject_reason").write.parquet(f"{run}/quarantine")
-    routed.unpersist()
+    try:
+        D.accepted(routed).select("path", "line", *SQL_COLUMNS).write.parquet(f"{run}/table")
+        routed.where(F.col("reject_reason").isNotNull()).select("path", "line", "reject_reason").write.parquet(f"{run}/quarantine")
+    finally:
+        routed.unpersist()
     return spark.read.parquet(f"{run}/table")
 
 
@@ -124,10 +128,10 @@ def batch_preview(spark: SparkSession, base: str) -> DataFrame:
 def preview(batch: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     """First ``n`` distinct records of a batch by (partition, offset), payload before any rewrite.
 
-    A top-k: each task keeps its own ``n`` smallest and only those are merged.
+    The positions are found first, so payloads of other records are not moved.
     """
-    top = distinct_records(batch).orderBy("partition", "offset").limit(n)
-    return top.select("topic", "partition", "offset", D.utf8_text(F.col("value")).alias("payload"))
+    top = F.broadcast(batch.select(*ENV).distinct().orderBy("partition", "offset").limit(n))
+    return distinct_records(batch.join(top, ENV)).select(*ENV, D.utf8_text(F.col("value")).alias("payload"))
 
 
 def preview_writer(spark: SparkSession, path: str, n: int = PREVIEW_ROWS) -> Callable[[DataFrame, int], None]:
@@ -140,7 +144,7 @@ def preview_writer(spark: SparkSession, path: str, n: int = PREVIEW_ROWS) -> Cal
     def write(batch: DataFrame, batch_id: int) -> None:
         shown = preview(batch, n)
         rows = shown.collect()
-        for r in rows:
+        for r in sorted(rows, key=lambda r: (r["partition"], r["offset"])):
             PREVIEW_LOG.info("batch %d %s:%d:%d %s", batch_id, r["topic"], r["partition"], r["offset"], r["payload"])
         write_batch(spark.createDataFrame(rows, shown.schema), path, batch_id)
 
@@ -241,21 +245,23 @@ def keyed_insert_writer(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         prepared = D.prepare_readings(spread(batch))
-        routed = D.keyed_values(prepared).persist()
-        planned = f"{log}/batch_id={batch_id}"
-        if not path_exists(spark, f"{planned}/_SUCCESS"):
-            cands = D.row_key(D.accepted(routed)).select("rq", *K.VALUE_COLUMNS, "partition", "offset", "timestamp")
-            K.insert_plan(spark.table(table), cands).write.mode("overwrite").parquet(planned)
-        plan = spark.read.parquet(planned)
-        stored_keys = spark.table(table).select("rq")
-        new_rows = plan.where(F.col("conflict").isNull()).join(stored_keys, on="rq", how="left_anti")
-        new_rows.select(*K.DEFAULT_SPEC.columns, "bucket").transform(lambda d: balanced(d, ["bucket"])).write.insertInto(table)
-        dup = plan.where(F.col("conflict").isNotNull()).select(
-            F.lit(READINGS).alias("topic"), "partition", "offset", "timestamp", F.lit("keyed").alias("route"),
-            F.lit("duplicate_key").alias("reject_reason"), F.lit(None).cast("string").alias("raw"),
-        )
-        write_batch(_quarantine_rows(routed, "keyed").unionByName(dup), quarantine, batch_id)
-        routed.unpersist()
+        routed = D.keyed_values(prepared).select(*ENV, "timestamp", *K.VALUE_COLUMNS, "reject_reason", "raw").persist()
+        try:
+            planned = f"{log}/batch_id={batch_id}"
+            if not path_exists(spark, f"{planned}/_SUCCESS"):
+                cands = D.row_key(D.accepted(routed)).select("rq", *K.VALUE_COLUMNS, "partition", "offset", "timestamp", "raw")
+                K.insert_plan(spark.table(table), cands).write.mode("overwrite").parquet(planned)
+            plan = spark.read.parquet(planned)
+            stored_keys = spark.table(table).select("rq")
+            new_rows = plan.where(F.col("conflict").isNull()).join(stored_keys, on="rq", how="left_anti")
+            balanced(new_rows.select(*K.DEFAULT_SPEC.columns, "bucket"), ["bucket"]).write.insertInto(table)
+            dup = plan.where(F.col("conflict").isNotNull()).select(
+                F.lit(READINGS).alias("topic"), "partition", "offset", "timestamp", F.lit("keyed").alias("route"),
+                F.lit("duplicate_key").alias("reject_reason"), "raw",
+            )
+            write_batch(_quarantine_rows(routed, "keyed").unionByName(dup), quarantine, batch_id)
+        finally:
+            routed.unpersist()
 
     return write
 
@@ -274,11 +280,13 @@ def keyed_upsert_writer(spark: SparkSession, table: str, location: str, quaranti
 
     def write(batch: DataFrame, batch_id: int) -> None:
         prepared = D.prepare_readings(spread(batch))
-        routed = D.keyed_values(prepared).persist()
-        cands = D.row_key(D.accepted(routed)).select("rq", *K.VALUE_COLUMNS, "partition", "offset")
-        upsert_buckets(spark, table, cands, f"{location}_staging/batch_id={batch_id}")
-        write_batch(_quarantine_rows(routed, "keyed"), quarantine, batch_id)
-        routed.unpersist()
+        routed = D.keyed_values(prepared).select(*ENV, "timestamp", *K.VALUE_COLUMNS, "reject_reason", "raw").persist()
+        try:
+            cands = D.row_key(D.accepted(routed)).select("rq", *K.VALUE_COLUMNS, "partition", "offset")
+            upsert_buckets(spark, table, cands, f"{location}_staging/batch_id={batch_id}")
+            write_batch(_quarantine_rows(routed, "keyed"), quarantine, batch_id)
+        finally:
+            routed.unpersist()
 
     return write
 
