@@ -15,6 +15,8 @@ from gridpulse.llm.words import TextBytes, blocks, mixed, sequences
 
 #: Words in the sequences that minimisers are chosen from.
 SEED = 8
+#: Keys that are sent to every executor at most.
+FEW_KEYS = 300_000
 
 
 def _runs(marked: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,7 +164,8 @@ def without_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "
     """
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).withColumn("row", F.xxhash64("id", "text"))
     runs = stored(_super_windows(docs, width), "windows")
-    several = runs.groupBy("key").count().where("count > 1").select("key")
+    # Stored first: a join of its own lets Spark split the runs of a frequent key over many tasks.
+    several = small_side(stored(runs.groupBy("key").count().where("count > 1").select("key"), "repeated-keys"), FEW_KEYS)
     runs = runs.join(several, "key", "left_semi").groupBy("row")
     runs = stored(runs.agg(F.collect_set(F.struct("start", "windows", "key")).alias("runs")), "candidates")
     texts = docs.join(small_side(runs.select("row")), "row", "left_semi")
