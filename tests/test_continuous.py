@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from gridpulse.plans import audits, ingest, repair, streams
+from gridpulse.plans import audits, continuous, ingest, repair, streams
 from gridpulse.plans.analytics import ewma
 from gridpulse.plans.continuous import ReadingsIngest
 from gridpulse.sources.topic import READINGS, read_table, topic_stream
@@ -20,7 +20,9 @@ def begin(spark, tables, folder) -> ReadingsIngest:
     return ReadingsIngest(spark, folder).load(read_table(spark, tables, "series_points"), read_table(spark, tables, "keyed_readings"))
 
 
-def test_stop_failure_and_restart_lose_and_repeat_nothing(spark, tables):
+def test_stop_failure_and_restart_lose_and_repeat_nothing(spark, tables, monkeypatch):
+    """The batch that fails, and is repeated, is one that first compacts the stores."""
+    monkeypatch.setattr(continuous, "COMPACT_EVERY", 2)
     folder = run_dir(spark, "continuous")
     topic = f"{folder}/topic"
     records = read_table(spark, tables, "messages").where(F.col("topic") == READINGS)
@@ -46,6 +48,7 @@ def test_stop_failure_and_restart_lose_and_repeat_nothing(spark, tables):
     with pytest.raises(Exception, match="injected failure"):
         broken.catch_up(stream())
 
+    assert spark.read.parquet(f"{folder}/ingest/keyed/compacted/*/holds").count() == 3
     last, want = begin(spark, tables, f"{folder}/ingest"), rows(streams.readings_fanout_stream(spark, tables))
     for _ in range(2):
         last.catch_up(stream())
@@ -59,6 +62,13 @@ def test_stop_failure_and_restart_lose_and_repeat_nothing(spark, tables):
     assert rejects.where("raw IS NULL AND reject_reason != 'null_payload'").count() == 0
 
 
+def test_an_empty_batch_changes_nothing(spark, tables):
+    ingest = ReadingsIngest(spark, run_dir(spark, "empty"))
+    records = read_table(spark, tables, "messages").where(F.col("topic") == READINGS)
+    ingest.write(records.where("false"), 0)
+    assert ingest.outcomes().count() == ingest.points.read(spark).count() == ingest.keyed.read(spark).count() == 0
+
+
 def test_replay_reaches_only_sinks_that_lack_a_batch(spark, tables):
     """The SQL table lacks nothing, the points the last batch, the keyed table two; a second replay finds nothing due."""
     folder = run_dir(spark, "replay")
