@@ -9,12 +9,15 @@ each small-side row once per salt, so a retried task sees the same split.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 32
+# Rows of some hundred bytes that one task sorts at most when `dealt` has parted them.
+ROWS_PER_TASK = 1_000_000
 
 
 def salted_join(
@@ -44,3 +47,13 @@ def with_total(df: DataFrame, value: str, out: str) -> DataFrame:
     """
     total = df.agg(F.sum(value).alias(out)).withColumn("_one", F.lit(1))
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(total), on="_one").drop("_one")
+
+
+def dealt(df: DataFrame, rows: int, keys: Sequence[str]) -> DataFrame:
+    """`df` parted by `keys` into so many tasks that `rows` rows give each about ``ROWS_PER_TASK`` at most.
+
+    The number of shuffle partitions is a setting, so without this a task that sorts its rows grows with the data. Joins
+    and groups on `keys`, or on more columns, need no further shuffle.
+    """
+    tasks = max(math.ceil(rows / ROWS_PER_TASK), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(tasks, *keys)

@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 import pytest
-
-from gridpulse.plans.continuous import ReadingsIngest
+from pyspark.sql import functions as F
+
+from gridpulse.operators import skew
+from gridpulse.plans.audits import delivery_times
+from gridpulse.plans.continuous import ReadingsIngest, point_store
+from gridpulse.plans.ingest import point_writer
+from gridpulse.plans.models import device_profile_clusters
+from gridpulse.plans.streams import latest_heartbeat_before
 from gridpulse.sinks.merged import MergedTable
 from gridpulse.streaming.runner import run_dir
 from tests.helpers import envelope
@@ -35,3 +41,12 @@ def batch(spark):
 def test_ingest_reads_a_parsed_batch_in_splits(spark, parts):
     ReadingsIngest(spark, run_dir(spark, "splits")).write(batch(spark), 0)
     assert parts[0] > 2 * spark.sparkContext.defaultParallelism
+
+
+def test_heartbeat_join_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    reads = envelope(spark, [None] * 400).withColumn("byq", F.concat(F.lit("D"), "partition"))
+    beats = envelope(spark, [None] * 25, topic="heartbeats").selectExpr("*", "'D' || partition AS byq", "'online' AS status")
+    found = latest_heartbeat_before(reads, beats)
+    assert found.rdd.getNumPartitions() == 50
+    assert found.where("beat.status = 'online'").count() == found.count() == 400
