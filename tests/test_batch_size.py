@@ -43,6 +43,12 @@ def test_ingest_reads_a_parsed_batch_in_splits(spark, parts):
     assert parts[0] > 2 * spark.sparkContext.defaultParallelism
 
 
+def test_point_writer_reads_a_parsed_batch_in_splits(spark, parts):
+    folder = run_dir(spark, "point-splits")
+    point_writer(point_store(f"{folder}/store"), f"{folder}/quarantine")(batch(spark), 0)
+    assert parts[0] > 2 * spark.sparkContext.defaultParallelism
+
+
 def test_heartbeat_join_takes_more_tasks_for_more_rows(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
     reads = envelope(spark, [None] * 400).withColumn("byq", F.concat(F.lit("D"), "partition"))
