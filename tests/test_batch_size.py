@@ -56,3 +56,17 @@ def test_heartbeat_join_takes_more_tasks_for_more_rows(spark, monkeypatch):
     found = latest_heartbeat_before(reads, beats)
     assert found.rdd.getNumPartitions() == 50
     assert found.where("beat.status = 'online'").count() == found.count() == 400
+
+
+def test_delivery_times_read_the_records_once(spark):
+    """The earliest commit of the ranges around an offset counts, and the records are not joined with themselves."""
+    records = spark.range(3000).selectExpr("'readings' AS topic", "0 AS partition", "id AS offset", "timestamp_seconds(id) AS timestamp")
+    plan = spark.createDataFrame(
+        [("s", 0, "readings", 0, 0, 1500), ("s", 1, "readings", 0, 1400, 2500)],
+        "stream_name STRING, batch_id INT, topic STRING, partition INT, start_offset BIGINT, end_offset BIGINT",
+    )
+    marks = spark.sql("SELECT 's' AS stream_name, 'sql' AS sink, id AS batch_id, timestamp_seconds(9000 - id) AS committed_at FROM VALUES (0), (1) AS v(id)")
+    times = delivery_times(records, plan, marks)
+    found = {(r.at, r.n) for r in times.groupBy(F.unix_seconds("delivered_at").alias("at")).agg(F.count("*").alias("n")).collect()}
+    assert found == {(9000, 1400), (8999, 1100), (None, 500)}
+    assert times._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 3000") == 1
