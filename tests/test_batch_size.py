@@ -58,6 +58,11 @@ def test_heartbeat_join_takes_more_tasks_for_more_rows(spark, monkeypatch):
     assert found.where("beat.status = 'online'").count() == found.count() == 400
 
 
+def test_profiles_are_computed_once(spark, tables):
+    """What clustering returns does not read the messages again."""
+    assert not device_profile_clusters(spark, tables).inputFiles()
+
+
 def test_delivery_times_read_the_records_once(spark):
     """The earliest commit of the ranges around an offset counts, and the records are not joined with themselves."""
     records = spark.range(3000).selectExpr("'readings' AS topic", "0 AS partition", "id AS offset", "timestamp_seconds(id) AS timestamp")
