@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.llm.groups import components, similar_links
+from gridpulse.llm.groups import components, shared_keys, similar_links
 from gridpulse.llm.rarity import rare_first, sequence_counts
 from gridpulse.llm.storage import small_side, stored
 from gridpulse.llm.words import TextBytes, blocks, mixed, sequences
@@ -120,7 +120,7 @@ def near_duplicates(
     lists = classes.select("node", F.col("n").alias("size"), F.posexplode("prefix").alias("pos", "key"))
     lists = lists.select("key", "node", "size", (F.col("size") - F.col("pos")).alias("left"))
     band = lambda size: F.floor(F.log(size) / F.log(F.lit(100 / percent)))
-    links = similar_links(lists, distance, reach, band, plausible)
+    links = similar_links(shared_keys(lists), distance, reach, band, plausible)
     groups = components(copies.union(links))
     found = sets.select("id", "n").join(groups.toDF("id", "component_id"), "id", "left")
     return found.select(F.col("id").alias(id), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
