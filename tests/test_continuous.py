@@ -10,6 +10,7 @@ from gridpulse.plans.analytics import ewma
 from gridpulse.plans.continuous import ReadingsIngest
 from gridpulse.sources.topic import READINGS, read_table, topic_stream
 from gridpulse.streaming.runner import run_dir
+from tests.helpers import envelope
 
 
 def rows(df) -> list:
@@ -69,6 +70,20 @@ def test_an_empty_batch_changes_nothing(spark, tables):
     assert ingest.outcomes().count() == ingest.points.read(spark).count() == ingest.keyed.read(spark).count() == 0
 
 
+def test_rejects_of_all_routes_come_from_one_pass(spark):
+    """Made-up payloads: one that no route takes, none at all, one without a site, sent twice, and one that all take."""
+    no_site = '{"byq": "D1", "temperature": 1.5}'
+    sent = envelope(spark, ["{", None, no_site, '{"byq": "D1", "address": "x", "temperature": 1, "humidity": 2}'])
+    sent = sent.unionByName(sent.where("offset = 2"))
+    folder = run_dir(spark, "rejects")
+    continuous.routed_readings(sent).write.parquet(folder)
+    found = continuous.rejected(spark.read.parquet(folder))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    want = [(0, route, "malformed", "{") for route in continuous.ROUTES] + [(1, route, "null_payload", None) for route in continuous.ROUTES]
+    want += 2 * [(2, "keyed", "missing_required", no_site)]
+    assert rows(found.select("offset", "route", "reject_reason", "raw")) == sorted(want, key=repr)
+
+
 def test_replay_reaches_only_sinks_that_lack_a_batch(spark, tables):
     """The SQL table lacks nothing, the points the last batch, the keyed table two; a second replay finds nothing due."""
     folder = run_dir(spark, "replay")
