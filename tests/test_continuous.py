@@ -84,6 +84,29 @@ def test_rejects_of_all_routes_come_from_one_pass(spark):
     assert rows(found.select("offset", "route", "reject_reason", "raw")) == sorted(want, key=repr)
 
 
+def test_the_preview_reads_a_batch_once(spark, caplog):
+    """Made-up payloads; every record comes twice, and one has no offset."""
+    sent = envelope(spark, [f"payload {n}" for n in range(40)]).withColumn("offset", F.when(F.col("offset") != 30, F.col("offset")))
+    folder = run_dir(spark, "preview")
+    continuous.routed_readings(sent.unionByName(sent)).write.parquet(folder)
+    routed = spark.read.parquet(folder)
+    spark.sparkContext.setJobGroup("preview", "preview")
+    try:
+        with caplog.at_level("INFO", "gridpulse.preview"):
+            ReadingsIngest(spark, folder)._preview(routed, 7)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert caplog.messages == [f"batch 7 readings:0:{n} payload {n}" for n in range(9)]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("preview")) == 1
+
+
+def test_many_copies_of_a_record_do_not_hide_the_next(spark):
+    copied = envelope(spark, ["a", "b", "c", "d"]).withColumn("n", F.explode(F.sequence(F.lit(0), F.when(F.col("offset") == 1, 50).otherwise(0))))
+    assert [r.offset for r in continuous.first_records(copied, 3)] == [0, 1, 2]
+    assert [r.offset for r in continuous.first_records(copied, 9)] == [0, 1, 2, 3]
+    assert continuous.first_records(copied.where("false"), 3) == []
+
+
 def test_replay_reaches_only_sinks_that_lack_a_batch(spark, tables):
     """The SQL table lacks nothing, the points the last batch, the keyed table two; a second replay finds nothing due."""
     folder = run_dir(spark, "replay")
